@@ -55,7 +55,7 @@ def create_tables(spark: SparkSession, ddl_rows: list[tuple[str, str, str]], roo
     created = []
     for schema, table, ddl in ddl_rows:
         create_database(spark, schema, f"{root}/{schema}")
-        if spark.catalog.tableExists(table, schema):
+        if spark.catalog.tableExists(f"`{schema.replace('`', '``')}`.`{table.replace('`', '``')}`"):
             continue
         spark.sql(f"{ddl} LOCATION '{root}/{schema}/{table}'")
         created.append(f"{schema}.{table}")
