@@ -129,7 +129,20 @@ def change_counts() -> list[Column]:
 def merge_metrics(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows inserted, rows updated (every matched target copy) and their total.
 
-    A match counts as an update even when no value changes. Only key columns are read from the target:
-    Catalyst prunes the rest, because only the change tags are aggregated.
+    A match counts as an update even when no value changes. Counting needs keys only: the delta's
+    distinct non-NULL keys (a map-side combined aggregate) and its NULL-key rows, against the target's
+    key column. The delta need not be reduced to one row per key first.
     """
-    return merge_changes(target, delta, keys).agg(*change_counts())
+    key_cols = [_q(k) for k in keys]
+    d_keys = delta.where(~any_null(keys)).select(*key_cols).distinct().withColumn("_hit", F.lit(True))
+    t_keys = target.select(*key_cols)
+    updated = t_keys.where(~any_null(keys)).join(d_keys, list(keys), "left_semi").select(
+        F.lit(1).alias("_u"), F.lit(0).alias("_i")
+    )
+    present = t_keys.where(~any_null(keys)).distinct()
+    inserted = d_keys.drop("_hit").join(present, list(keys), "left_anti").select(F.lit(0).alias("_u"), F.lit(1).alias("_i"))
+    null_rows = delta.where(any_null(keys)).select(F.lit(0).alias("_u"), F.lit(1).alias("_i"))
+    counted = updated.unionByName(inserted).unionByName(null_rows)
+    ins = F.coalesce(F.sum("_i"), F.lit(0)).cast("bigint")
+    upd = F.coalesce(F.sum("_u"), F.lit(0)).cast("bigint")
+    return counted.agg(ins.alias("rows_inserted"), upd.alias("rows_updated"), (ins + upd).alias("rows_total"))

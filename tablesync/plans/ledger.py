@@ -21,7 +21,7 @@ from tablesync.operators.conform import conform_columns as conform, manifest_col
 from tablesync.operators.load import load_metrics as per_file_metrics
 from tablesync.operators.merge import align_to, latest_per_key as newest, merge_metrics as metrics, merge_upsert as upsert
 from tablesync.plans.migrate import load_snapshot
-from tablesync.plans.sync import prepare_delta, replay_batches, seed_state, sync_table
+from tablesync.plans.sync import replay_batches, seed_state, sync_table
 from tablesync.session import new_workspace, use_utc
 from tablesync.sources import stage
 from tablesync.sources.store import SyncStore, state_from_control
@@ -336,7 +336,7 @@ d AS ({_newest_sql('p', _BY_CURSOR)})
 def merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a sync past the stored watermark would insert and update in the target copy."""
     state, base, staged = _tables(spark, folder, "sync_state", "base_rows", "staged_changes")
-    delta = prepare_delta(_since_state(staged, state), base.schema, [KEY], CURSOR)
+    delta = tokens(_since_state(staged, state))
     return metrics(base, delta, [KEY])
 
 

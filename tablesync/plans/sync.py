@@ -13,13 +13,13 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
 from tablesync.operators.merge import CHANGE, align_to, any_null, change_counts, latest_per_key, merge_changes
-from tablesync.operators.names import TID
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
 from tablesync.sources.target import write_version
@@ -49,16 +49,9 @@ def prepare_delta(staged: DataFrame, target_schema: T.StructType, keys: Sequence
     return align_to(latest_per_key(null_tokens(staged), keys, order), target_schema)
 
 
-def state_row(store: SyncStore, spark: SparkSession, schema: str, table: str):
+def state_row(store: SyncStore, spark: SparkSession, schema: str, table: str) -> dict | None:
     """The table's current state row (a single control row read on the driver), or None."""
-    rows = (
-        store.state(spark)
-        .where((F.lower("table_schema") == schema.lower()) & (F.lower("table_name") == table.lower()))
-        .orderBy(*TID)
-        .limit(1)
-        .collect()
-    )
-    return rows[0] if rows else None
+    return store.table_state(spark, schema, table)
 
 
 def seed_state(spark: SparkSession, store: SyncStore, state: DataFrame, targets: dict[tuple[str, str], str]) -> None:
@@ -95,11 +88,13 @@ def sync_table(
         return SyncResult(schema, table, None, None, row["target_path"], 0, 0, watermark)
 
     target = spark.read.parquet(row["target_path"])
-    delta = prepare_delta(spark.read.parquet(staged_path), target.schema, keys, ts)
+    # The delta feeds both the replacing join and the insert anti join; keep it once.
+    delta = prepare_delta(spark.read.parquet(staged_path), target.schema, keys, ts).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"merge_{batch_id}")
     merged = merge_changes(target, delta, keys).observe(obs, *change_counts()).drop(CHANGE)
     target_path = write_version(merged, store.target_root(schema, table), batch_id)
     counts = obs.get
+    delta.unpersist()
 
     history = _one_row(
         spark,
@@ -122,9 +117,9 @@ def sync_table(
     store.append_history(history, f"{row['table_schema']}.{row['table_name']}.{batch_id:06d}")
 
     new_wm = max(watermark, staged["max_cursor"]) if staged["max_cursor"] else watermark
-    values = row.asDict()
+    values = dict(row)
     values.update(last_export_date=new_wm, copy_done=True, batch_id=batch_id, target_path=target_path)
-    store.write_state(_one_row(spark, values, STATE_SCHEMA), store.next_state_version(spark))
+    store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
     return SyncResult(
         schema, table, batch_id, staged_path, target_path, counts["rows_inserted"], counts["rows_updated"], new_wm
     )

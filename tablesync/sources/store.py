@@ -58,6 +58,12 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+STATE_LOG_SCHEMA = T.StructType(
+    STATE_SCHEMA.fields
+    + [T.StructField("state_key", T.StringType()), T.StructField("state_version", T.LongType())]
+)
+HISTORY_LOG_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("batch_key", T.StringType())])
+
 
 def state_from_control(sync_state: DataFrame) -> DataFrame:
     """The typed state from a control table that stores flags and keys as text.
@@ -127,36 +133,64 @@ class SyncStore:
 
     def history(self, spark: SparkSession) -> DataFrame:
         if not self._exists(spark, self.history_path):
-            return spark.createDataFrame([], HISTORY_SCHEMA.add("batch_key", T.StringType()))
-        return spark.read.parquet(self.history_path)
+            return spark.createDataFrame([], HISTORY_LOG_SCHEMA)
+        return spark.read.schema(HISTORY_LOG_SCHEMA).parquet(self.history_path)
 
     # state -------------------------------------------------------------------------------------
     def write_state(self, rows: DataFrame, version: int | Column) -> None:
-        """Record state rows as ``version`` (a value, or a column for several versions at once);
-        rewriting a version replaces it."""
+        """Record state rows as ``version`` (a value, or a column for several versions at once).
+
+        Rows are partitioned by table and version, so each table's versions are independent and
+        rewriting a version of a table replaces only that table's rows of it.
+        """
         ver = F.lit(version) if isinstance(version, int) else version
         out = rows.select(
-            *[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields], ver.cast("bigint").alias("state_version")
+            *[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields],
+            F.concat_ws(".", "table_schema", "table_name").alias("state_key"),
+            ver.cast("bigint").alias("state_version"),
         )
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("state_version")
+            .partitionBy("state_key", "state_version")
             .parquet(self.state_path)
         )
 
+    def _state_log(self, spark: SparkSession) -> DataFrame | None:
+        if not self._exists(spark, self.state_path):
+            return None
+        return spark.read.schema(STATE_LOG_SCHEMA).parquet(self.state_path)
+
     def state(self, spark: SparkSession) -> DataFrame:
         """The current state: each table's row of its highest version."""
-        if not self._exists(spark, self.state_path):
+        log = self._state_log(spark)
+        if log is None:
             return spark.createDataFrame([], STATE_SCHEMA)
-        rows = spark.read.parquet(self.state_path)
-        latest = rows.groupBy(*TID).agg(
+        latest = log.groupBy("state_key").agg(
             F.max_by(F.struct(*[F.col(f.name) for f in STATE_SCHEMA.fields]), F.col("state_version")).alias("r")
         )
         return latest.select("r.*")
 
+    def table_state(self, spark: SparkSession, schema: str, table: str) -> dict | None:
+        """One table's current state row, names compared without case, with its ``state_version``.
+
+        A single control row, read on the driver by a top-1 query (no shuffle).
+        """
+        log = self._state_log(spark)
+        if log is None:
+            return None
+        rows = (
+            log.where((F.lower("table_schema") == schema.lower()) & (F.lower("table_name") == table.lower()))
+            .orderBy(F.col("state_version").desc(), F.col("state_key"))
+            .limit(1)
+            .collect()
+        )
+        return rows[0].asDict() if rows else None
+
     def next_state_version(self, spark: SparkSession) -> int:
-        if not self._exists(spark, self.state_path):
+        """A version number above every recorded one, for a write that covers several tables."""
+        log = self._state_log(spark)
+        if log is None:
             return 0
-        row = spark.read.parquet(self.state_path).agg(F.max("state_version")).first()
+        row = log.agg(F.max("state_version")).first()
         return 0 if row[0] is None else int(row[0]) + 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def save_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -38,8 +39,9 @@ def write_clustered(
         .partitionBy(part)
         .parquet(path)
     )
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    layout = T.StructType(df.schema.fields + [T.StructField(part, T.DateType())])
+    back = df.sparkSession.read.schema(layout).parquet(path)
+    return back.select(*[F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:

@@ -62,10 +62,17 @@ def merge_micro_batch(
     ts_column: str,
     clock: Callable[[], dt.datetime],
     fail_after_target: Callable[[int], bool] | None = None,
+    known: dict | None = None,
 ) -> None:
-    """Merge one micro-batch; safe to call again with the same ``epoch_id``."""
+    """Merge one micro-batch; safe to call again with the same ``epoch_id``.
+
+    ``known`` carries the state row this query wrote last, so a running stream does not read the
+    state back for every micro-batch; the first micro-batch after a start reads it from the store.
+    """
     spark = batch.sparkSession
-    row = state_row(store, spark, schema, table)
+    row = known.get("row") if known else None
+    if row is None:
+        row = state_row(store, spark, schema, table)
     batch_id = epoch_id + 1
     if row is None or int(row["batch_id"] or 0) >= batch_id or batch.isEmpty():
         return
@@ -108,15 +115,18 @@ def merge_micro_batch(
 
     old = row["last_export_date"]
     new = counts["max_cursor"]
-    values = row.asDict()
+    values = dict(row)
     values.update(
         last_export_date=max(old, new) if old and new else (old or new),
         copy_done=True,
         batch_id=batch_id,
         target_path=target_path,
+        state_version=int(row["state_version"]) + 1,
     )
     state = spark.createDataFrame([tuple(values.get(f.name) for f in STATE_SCHEMA.fields)], STATE_SCHEMA)
-    store.write_state(state, store.next_state_version(spark))
+    store.write_state(state, values["state_version"])
+    if known is not None:
+        known["row"] = values
 
 
 def sync_stream(
@@ -145,8 +155,10 @@ def sync_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = filter_since(reader.option("recursiveFileLookup", "true").parquet(stage_path), ts_column, start_watermark)
 
+    known: dict = {}
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_micro_batch(batch, epoch_id, store, schema, table, keys, ts_column, clock, fail_after_target)
+        merge_micro_batch(batch, epoch_id, store, schema, table, keys, ts_column, clock, fail_after_target, known)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
