@@ -127,14 +127,14 @@ def advance_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ADVANCE_WATERMARK_SQL = f"""
-WITH m AS (SELECT timezone('UTC', max(updated_at)) AS m FROM staged_changes),
-     s AS (SELECT DISTINCT *, lower(table_schema) = '{SCHEMA}' AND lower(table_name) = '{TABLE}' AS hit FROM sync_state)
+WITH s AS (SELECT DISTINCT *, lower(table_schema) = '{SCHEMA}' AND lower(table_name) = '{TABLE}' AS hit FROM sync_state)
 SELECT table_catalog, table_schema, table_name, table_columns, export_type,
        CASE WHEN hit THEN 'Y' ELSE copy_done END AS copy_done,
-       CASE WHEN hit THEN greatest(last_export_date, coalesce(m, last_export_date)) ELSE last_export_date END
-         AS last_export_date,
+       CASE WHEN hit THEN greatest(last_export_date,
+                                   coalesce((SELECT timezone('UTC', max(updated_at)) FROM staged_changes), last_export_date))
+            ELSE last_export_date END AS last_export_date,
        ts_column, key_column, incremental
-FROM s, m
+FROM s
 """
 
 
@@ -345,7 +345,8 @@ WITH {_SYNC_DELTA},
 u AS (SELECT count(*) AS n FROM base_rows WHERE entry_id IN (SELECT entry_id FROM d WHERE entry_id IS NOT NULL)),
 i AS (SELECT count(*) AS n FROM d WHERE entry_id IS NULL
       OR entry_id NOT IN (SELECT entry_id FROM base_rows WHERE entry_id IS NOT NULL))
-SELECT i.n AS rows_inserted, u.n AS rows_updated, i.n + u.n AS rows_total FROM i, u
+SELECT (SELECT n FROM i) AS rows_inserted, (SELECT n FROM u) AS rows_updated,
+       (SELECT n FROM i) + (SELECT n FROM u) AS rows_total
 """
 
 
@@ -402,12 +403,11 @@ def replay_increments_in_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPLAY_INCREMENTS_IN_ORDER_SQL = f"""
-WITH w AS (SELECT {_W} AS w),
-pb AS (SELECT batch_id, max(updated_at) AS bmax FROM staged_changes GROUP BY batch_id),
+WITH pb AS (SELECT batch_id, max(updated_at) AS bmax FROM staged_changes GROUP BY batch_id),
 lim AS (SELECT batch_id,
-               greatest(w.w, coalesce(max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                                      w.w)) AS before
-        FROM pb, w),
+               greatest({_W}, coalesce(max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                       {_W})) AS before
+        FROM pb),
 app AS (SELECT s.* FROM staged_changes s JOIN lim USING (batch_id) WHERE s.updated_at > lim.before),
 p AS (SELECT {_tokens_sql(STAGED_COLUMNS)} FROM app),
 d AS ({_newest_sql('p', f"batch_id DESC, updated_at DESC NULLS LAST, file_name DESC, {_TIE}")})
