@@ -5,16 +5,19 @@ Everything lives under one root folder:
 * ``stage/``   - staged batches (see ``tablesync.sources.stage``);
 * ``target/<schema>/<table>/v=<n>/`` - target table versions, one per load or sync;
 * ``history/`` - the load history, partitioned by ``batch_key``;
-* ``state/``   - the sync state, partitioned by ``state_version``.
-
-History and state are append-only. Each write replaces only its own partition (dynamic partition
-overwrite), so a retried step leaves exactly one copy. The current state of a table is its row of the
-highest version. Writes go in the order stage, target, history, state: the state row names the current
-target version and is written last, so a job that stops half-way leaves the previous result readable.
+* ``state/``   - the sync state, one folder per write, each row carrying its table's ``state_version``.
+
+History and state are append-only. A history write replaces only its own ``batch_key`` partition
+(dynamic partition overwrite, staged per job), so a retried step leaves exactly one copy. A state write
+goes to a new folder; a table's current state is its row of the highest version, and a retried write
+only repeats identical rows. Writes go in the order stage, target, history, state: the state row names
+the current target version and is written last, so a job that stops half-way leaves the previous result
+readable.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,10 +61,7 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
-STATE_LOG_SCHEMA = T.StructType(
-    STATE_SCHEMA.fields
-    + [T.StructField("state_key", T.StringType()), T.StructField("state_version", T.LongType())]
-)
+STATE_LOG_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("state_version", T.LongType())])
 HISTORY_LOG_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("batch_key", T.StringType())])
 
 
@@ -111,12 +111,11 @@ class SyncStore:
     def quarantine_path(self, schema: str, table: str) -> str:
         return f"{self.root}/quarantine/{schema}/{table}"
 
-    def _exists(self, spark: SparkSession, path: str) -> bool:
+    def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS").load(path)
+            return spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return False
-        return True
+            return None
 
     # history -----------------------------------------------------------------------------------
     def append_history(self, rows: DataFrame, batch_key: str | Column) -> None:
@@ -125,50 +124,41 @@ class SyncStore:
         key = F.lit(batch_key) if isinstance(batch_key, str) else batch_key
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], key.alias("batch_key"))
         (
-            out.write.mode("overwrite")
+            out.coalesce(1)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_key")
             .parquet(self.history_path)
         )
 
     def history(self, spark: SparkSession) -> DataFrame:
-        if not self._exists(spark, self.history_path):
-            return spark.createDataFrame([], HISTORY_LOG_SCHEMA)
-        return spark.read.schema(HISTORY_LOG_SCHEMA).parquet(self.history_path)
+        log = self._read(spark, self.history_path, HISTORY_LOG_SCHEMA)
+        return log if log is not None else spark.createDataFrame([], HISTORY_LOG_SCHEMA)
 
     # state -------------------------------------------------------------------------------------
     def write_state(self, rows: DataFrame, version: int | Column) -> None:
-        """Record state rows as ``version`` (a value, or a column for several versions at once).
+        """Record state rows with ``state_version`` set to ``version`` (a value or a column).
 
-        Rows are partitioned by table and version, so each table's versions are independent and
-        rewriting a version of a table replaces only that table's rows of it.
+        Each write goes to a folder of its own, so writers of different tables never touch each
+        other's files; a table's current state is its row of the highest version. Writing the same
+        version again adds identical rows, which reads treat as one.
         """
         ver = F.lit(version) if isinstance(version, int) else version
         out = rows.select(
-            *[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields],
-            F.concat_ws(".", "table_schema", "table_name").alias("state_key"),
-            ver.cast("bigint").alias("state_version"),
-        )
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("state_key", "state_version")
-            .parquet(self.state_path)
+            *[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields], ver.cast("bigint").alias("state_version")
         )
+        out.coalesce(1).write.mode("overwrite").parquet(f"{self.state_path}/write={uuid.uuid4().hex}")
 
     def _state_log(self, spark: SparkSession) -> DataFrame | None:
-        if not self._exists(spark, self.state_path):
-            return None
-        return spark.read.schema(STATE_LOG_SCHEMA).parquet(self.state_path)
+        return self._read(spark, self.state_path, STATE_LOG_SCHEMA)
 
     def state(self, spark: SparkSession) -> DataFrame:
         """The current state: each table's row of its highest version."""
         log = self._state_log(spark)
         if log is None:
             return spark.createDataFrame([], STATE_SCHEMA)
-        latest = log.groupBy("state_key").agg(
-            F.max_by(F.struct(*[F.col(f.name) for f in STATE_SCHEMA.fields]), F.col("state_version")).alias("r")
-        )
+        fields = [F.col(f.name) for f in STATE_SCHEMA.fields]
+        latest = log.groupBy(*TID).agg(F.max_by(F.struct(*fields), F.struct("state_version", *fields)).alias("r"))
         return latest.select("r.*")
 
     def table_state(self, spark: SparkSession, schema: str, table: str) -> dict | None:
@@ -181,14 +171,14 @@ class SyncStore:
             return None
         rows = (
             log.where((F.lower("table_schema") == schema.lower()) & (F.lower("table_name") == table.lower()))
-            .orderBy(F.col("state_version").desc(), F.col("state_key"))
+            .orderBy(F.col("state_version").desc(), *[F.col(c) for c in TID])
             .limit(1)
             .collect()
         )
         return rows[0].asDict() if rows else None
 
     def next_state_version(self, spark: SparkSession) -> int:
-        """A version number above every recorded one, for a write that covers several tables."""
+        """A version above every recorded one, for a write that covers several tables."""
         log = self._state_log(spark)
         if log is None:
             return 0
