@@ -103,7 +103,10 @@ def merge_changes(
         *[F.when(replace, F.col(alias[c])).otherwise(_q(c)).alias(c) for c in cols],
         F.when(replace, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     )
-    target_keys = target.select(*[_q(k) for k in keys]).where(~any_null(keys)).distinct()
+    # Only target keys the delta names can block an insert: the semi join (broadcast when the delta
+    # is small) shrinks the key column to at most the delta's size before the distinct shuffles it.
+    delta_keys = keyed.select(*[_q(k) for k in keys])
+    target_keys = target.select(*[_q(k) for k in keys]).join(delta_keys, list(keys), "left_semi").distinct()
     inserted = keyed.join(target_keys, list(keys), "left_anti").select(*[_q(c) for c in cols])
     inserted = inserted.unionByName(null_keyed).withColumn(CHANGE, F.lit("inserted"))
     return kept_or_updated.unionByName(inserted)
@@ -139,7 +142,7 @@ def merge_metrics(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> D
     updated = t_keys.where(~any_null(keys)).join(d_keys, list(keys), "left_semi").select(
         F.lit(1).alias("_u"), F.lit(0).alias("_i")
     )
-    present = t_keys.where(~any_null(keys)).distinct()
+    present = t_keys.join(d_keys.drop("_hit"), list(keys), "left_semi").distinct()
     inserted = d_keys.drop("_hit").join(present, list(keys), "left_anti").select(F.lit(0).alias("_u"), F.lit(1).alias("_i"))
     null_rows = delta.where(any_null(keys)).select(F.lit(0).alias("_u"), F.lit(1).alias("_i"))
     counted = updated.unionByName(inserted).unionByName(null_rows)

@@ -25,15 +25,21 @@ def write_clustered(
 ) -> DataFrame:
     """Write ``df`` with files grouped by the date of ``layout_column``, NULL dates in their own folder.
 
-    This replaces the source's partitioning by a date-partitioned layout. Rows are sorted by the date
-    inside each task, so a task keeps one file open at a time; no shuffle is added, so a date that
-    holds a large share of the rows is still written by many tasks. Returns the rows read back in the
-    original column order and types.
+    This replaces the source's partitioning by a date-partitioned layout. Rows are range-partitioned on
+    (date, ``layout_column``, row hash) before the write, so each task holds a contiguous run of dates
+    and the file count stays near one per task plus one per date, instead of one per task and date.
+    The row hash splits a date (or a single instant) that holds a large share of the rows over several
+    tasks. Inside each task rows are sorted by time, which keeps per-file min/max statistics tight for
+    time filters. Returns the rows read back in the original column order and types.
     """
     part = "_layout_date"
+    ts = F.col(f"`{layout_column}`")
+    hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if _hashable(f.dataType)]
+    spread = F.xxhash64(*hashable) if hashable else F.lit(0)
     (
-        df.withColumn(part, F.to_date(F.col(f"`{layout_column}`")))
-        .sortWithinPartitions(part)
+        df.withColumn(part, F.to_date(ts))
+        .repartitionByRange(F.col(part), ts, spread)
+        .sortWithinPartitions(part, ts)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file or 0)
         .partitionBy(part)
@@ -44,6 +50,16 @@ def write_clustered(
     return back.select(*[F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
+def _hashable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(data_type, T.ArrayType):
+        return _hashable(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return all(_hashable(f.dataType) for f in data_type.fields)
+    return True
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database.replace('`', '``')}` LOCATION '{location}'")
 

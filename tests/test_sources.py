@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -50,12 +52,25 @@ def test_write_clustered_keeps_rows_and_groups_dates(spark, scratch_dir):
     back = write_clustered(df, path, "d")
     assert back.columns == df.columns
     assert rows_of(back.collect()) == rows_of(df.collect())
-    import os
-
     dirs = sorted(os.listdir(path))
     assert "_layout_date=__HIVE_DEFAULT_PARTITION__" in dirs and "_layout_date=2024-01-05" in dirs
 
 
+def test_write_clustered_bounds_file_count(spark, scratch_dir):
+    rows = spark.range(0, 4000, numPartitions=16).select(
+        F.col("id"),
+        F.expr("timestamp_seconds(1704067200 + (id % 10) * 86400 + id)").alias("ts"),
+    )
+    path = f"{scratch_dir}/clustered_many"
+    back = write_clustered(rows, path, "ts")
+    assert back.count() == 4000
+    files = glob.glob(f"{path}/*/*.parquet")
+    dates = glob.glob(f"{path}/_layout_date=*")
+    assert len(dates) == 10
+    # Each task writes a contiguous run of dates: at most one file per task plus one per date.
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + len(dates)
+
+
 def test_save_snapshot_overwrites(spark, scratch_dir):
     df = frame(spark)
     path = f"{scratch_dir}/snap"
