@@ -21,7 +21,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_table(use_utc(spark), folder, name)
 
 
-def _time_sql(col: str) -> str:
+def time_sql(col: str) -> str:
     p = LOGGED_TIME.replace("'", "''")
 
     def g(i: int) -> str:
@@ -36,7 +36,7 @@ def _time_sql(col: str) -> str:
     return f"CASE WHEN regexp_matches({col}, '{p}') THEN {shifted} END"
 
 
-def _count_sql(col: str) -> str:
+def count_sql(col: str) -> str:
     return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN try_cast(trim({col}) AS BIGINT) END"
 
 
@@ -47,8 +47,8 @@ def normalize_sync_history(spark: SparkSession, folder: str) -> DataFrame:
 
 NORMALIZE_SYNC_HISTORY_SQL = f"""
 SELECT database_name, schema_name, table_name, load_type, regexp_replace(file_name, ',+$', '') AS file_name,
-       {_count_sql('no_of_rows')} AS rows_total, {_count_sql('no_of_updates')} AS rows_updated,
-       {_count_sql('no_of_insert')} AS rows_inserted, {_time_sql('loaded_at')} AS loaded_at
+       {count_sql('no_of_rows')} AS rows_total, {count_sql('no_of_updates')} AS rows_updated,
+       {count_sql('no_of_insert')} AS rows_inserted, {time_sql('loaded_at')} AS loaded_at
 FROM sync_history
 """
 
@@ -58,7 +58,7 @@ def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     return hist.logged_times(_t(spark, folder, "sync_history"))
 
 
-NORMALIZE_TIMESTAMP_SQL = f"SELECT file_name, loaded_at, {_time_sql('loaded_at')} AS loaded_at_utc FROM sync_history"
+NORMALIZE_TIMESTAMP_SQL = f"SELECT file_name, loaded_at, {time_sql('loaded_at')} AS loaded_at_utc FROM sync_history"
 
 
 def incremental_volume_by_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def incremental_volume_by_table(spark: SparkSession, folder: str) -> DataFrame:
 
 INCREMENTAL_VOLUME_BY_TABLE_SQL = f"""
 WITH r AS (
-  SELECT schema_name, table_name, CAST(date_trunc('month', {_time_sql('loaded_at')}) AS DATE) AS month,
-         coalesce({_count_sql('no_of_insert')}, 0) AS ins, coalesce({_count_sql('no_of_updates')}, 0) AS upd
+  SELECT schema_name, table_name, CAST(date_trunc('month', {time_sql('loaded_at')}) AS DATE) AS month,
+         coalesce({count_sql('no_of_insert')}, 0) AS ins, coalesce({count_sql('no_of_updates')}, 0) AS upd
   FROM sync_history WHERE load_type = 'INCREMENTAL'
 )
 SELECT schema_name, table_name, month, count(*) AS loads, CAST(sum(ins) AS BIGINT) AS rows_inserted,
