@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,7 +86,8 @@ def merge_micro_batch(
         F.col("batch_id").cast("bigint").alias(VERSION_BATCH) if "batch_id" in staged.columns else F.lit(None).cast("bigint").alias(VERSION_BATCH),
         F.col("file_name").cast("string").alias(VERSION_FILE) if "file_name" in staged.columns else F.lit(None).cast("string").alias(VERSION_FILE),
     )
-    delta = align_to(lineage, target.schema)
+    # The delta feeds the replacing join, the insert anti join and the key semi join; keep it once.
+    delta = align_to(lineage, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
     obs = Observation(f"stream_{epoch_id}")
     merged = (
         merge_changes(target, delta, keys, newer_only=[ts_column, VERSION_BATCH, VERSION_FILE])
@@ -98,6 +100,7 @@ def merge_micro_batch(
     )
     target_path = write_version(merged, store.target_root(schema, table), batch_id)
     counts = obs.get
+    delta.unpersist()
     if fail_after_target is not None and fail_after_target(epoch_id):
         raise RuntimeError(f"stopped after writing the target of micro-batch {epoch_id}")
 
