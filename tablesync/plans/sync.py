@@ -25,6 +25,8 @@ from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
 from tablesync.sources.target import write_version
 
 EPOCH = dt.datetime(1970, 1, 1)
+# Above this many staged batches the replay joins its per-batch table without broadcasting it.
+MAX_BROADCAST_BATCHES = 1_000_000
 LINEAGE = ("batch_id", "file_name")
 
 
@@ -181,8 +183,12 @@ def replay_batches(
     per_batch = staged.groupBy(batch_column).agg(F.max(F.col(ts_column)).cast(ntz).alias("_bmax"))
     earlier = Window.orderBy(batch_column).rowsBetween(Window.unboundedPreceding, -1)
     per_batch = per_batch.withColumn("_before", F.greatest(wm_text, F.max("_bmax").over(earlier)))
-    per_batch = per_batch.withColumn("_after", F.greatest(F.col("_before"), F.col("_bmax")))
+    per_batch = per_batch.withColumn("_after", F.greatest(F.col("_before"), F.col("_bmax"))).persist()
+    # One row per staged batch. Joined on the batch alone, a shuffle would put each batch in one task,
+    # so the table is broadcast once its row count is known to be small.
     limits = per_batch.select(batch_column, "_before")
+    if per_batch.count() <= MAX_BROADCAST_BATCHES:
+        limits = F.broadcast(limits)
     applied = staged.join(limits, batch_column, "inner").where(
         F.col(ts_column).cast(ntz) > F.col("_before")
     ).drop("_before")
@@ -255,4 +261,5 @@ def replay_batches(
     )
     store.write_state(state, F.col("batch_id"))
     batches.unpersist()
+    per_batch.unpersist()
     return spark.read.parquet(final_path)
