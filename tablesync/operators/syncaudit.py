@@ -6,7 +6,8 @@ that no incremental history row names were exported but never merged. A table wh
 cursor is far past its stored watermark has syncs that fell behind.
 
 All three are grouped aggregates that combine map-side; the only join of full rows is the staged rows
-against the state, a control table with one row per table.
+against the state, a control table with one row per table, which is broadcast after counting it so
+that a table holding most of the staged rows is not gathered into one task.
 """
 
 from __future__ import annotations
@@ -15,8 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.operators.sizing import broadcast_if_small
+
 FILE_KEY = ["schema_name", "table_name", "file_name"]
 
+# Above this many state rows the staged rows are joined to the state without broadcasting it.
+MAX_BROADCAST_TABLES = 1_000_000
+
 # A staged file's path ends in <schema>/<table>/<file name>.
 STAGED_PATH = r"([^/]+)/([^/]+)/[^/]+$"
 
@@ -127,7 +133,7 @@ def watermark_gaps(state: DataFrame, staged: DataFrame, cursor: str, history: Da
     )
     keyed = tables.select("*", F.lower("table_schema").alias("_s"), F.lower("table_name").alias("_t"))
     per_table = (
-        rows.join(keyed.drop("ts_column"), ["_s", "_t"])
+        rows.join(broadcast_if_small(keyed.drop("ts_column"), MAX_BROADCAST_TABLES), ["_s", "_t"])
         .groupBy("table_schema", "table_name")
         .agg(
             F.count(F.lit(1)).alias("staged_rows"),

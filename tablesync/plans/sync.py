@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
 from tablesync.operators.merge import CHANGE, align_to, any_null, change_counts, latest_per_key, merge_changes
+from tablesync.operators.sizing import broadcast_if_small
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
 from tablesync.sources.target import write_version
@@ -186,9 +187,7 @@ def replay_batches(
     per_batch = per_batch.withColumn("_after", F.greatest(F.col("_before"), F.col("_bmax"))).persist()
     # One row per staged batch. Joined on the batch alone, a shuffle would put each batch in one task,
     # so the table is broadcast once its row count is known to be small.
-    limits = per_batch.select(batch_column, "_before")
-    if per_batch.count() <= MAX_BROADCAST_BATCHES:
-        limits = F.broadcast(limits)
+    limits = broadcast_if_small(per_batch.select(batch_column, "_before"), MAX_BROADCAST_BATCHES)
     applied = staged.join(limits, batch_column, "inner").where(
         F.col(ts_column).cast(ntz) > F.col("_before")
     ).drop("_before")
