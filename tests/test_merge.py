@@ -102,3 +102,19 @@ def test_latest_per_key_is_one_aggregate_without_python(spark):
     df = spark.createDataFrame([(1, "a", day(1))], SCHEMA)
     plan = latest_per_key(df, ["id"], ["ts"])._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    # One key carries a third of the changes; the newest-per-key step must combine it map-side.
+    hot = [(7, f"v{i}", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(3000)]
+    cold = [(100 + i, "c", dt.datetime(2024, 1, 2)) for i in range(6000)]
+    odd = [(None, "n", None), (None, "n", None), (8, None, None)]
+    rows = hot + cold + odd
+    changes = spark.createDataFrame(rows, SCHEMA).repartition(16)
+    newest = latest_per_key(changes, ["id"], ["ts"])
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan
+    assert rows_of(newest.collect()) == rows_of(brute_latest(rows))
+    target = spark.createDataFrame([(7, "old", day(1)), (7, "old2", day(1)), (5, "keep", day(3))], SCHEMA)
+    expected = brute_merge([(7, "old", day(1)), (7, "old2", day(1)), (5, "keep", day(3))], brute_latest(rows))
+    assert rows_of(merge_upsert(target, newest, ["id"]).collect()) == rows_of(expected)
