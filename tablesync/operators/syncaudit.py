@@ -165,3 +165,53 @@ def watermark_gaps(state: DataFrame, staged: DataFrame, cursor: str, history: Da
             (F.coalesce("staged_rows_past", F.lit(0)) > 0).alias("behind"),
         )
     )
+
+
+# An increment file's name carries the watermark its rows were exported after: <table>-INC-<time>-<shard>.
+FILE_WATERMARK = r"-INC-(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})-[^/]*$"
+
+
+def file_watermark(file_name: Column) -> Column:
+    """The export watermark written into an increment file's name, zoneless; NULL when it has none."""
+    text = F.regexp_extract(file_name, FILE_WATERMARK, 1)
+    return F.when(text != "", text).try_cast(T.TimestampNTZType())
+
+
+def lag_by_month(staged: DataFrame, cursor: str) -> DataFrame:
+    """Per table and month of the change: staged rows, and how many arrived after their own sync window.
+
+    A row whose cursor lies before the watermark its file was exported after changed during an earlier
+    window, so the sync of that window missed it and it waited for a later batch; a strict filter at
+    the file's watermark then drops it. ``late_rows`` counts those, ``tie_rows`` the rows exactly at
+    the watermark (also dropped by a strict filter), and the late hours run from the change to the
+    watermark. Rows without a cursor form their table's NULL month. One grouped aggregate, combined
+    map-side, so a month holding most of the rows is reduced before the shuffle.
+    """
+    cur = F.col(f"`{cursor}`").cast(T.TimestampNTZType())
+    wm = file_watermark(F.col("file_name"))
+    schema, table = staged_table(F.col("file_name"))
+    late = cur < wm
+    hours = (
+        F.unix_micros(wm.cast(T.TimestampType())) - F.unix_micros(cur.cast(T.TimestampType()))
+    ) / F.lit(3_600_000_000.0)
+    return (
+        staged.select(
+            schema.alias("table_schema"),
+            table.alias("table_name"),
+            F.trunc(F.to_date(cur), "month").alias("month"),
+            "batch_id",
+            late.alias("_late"),
+            (cur == wm).alias("_tie"),
+            F.when(late, hours).alias("_hours"),
+        )
+        .groupBy("table_schema", "table_name", "month")
+        .agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_if("_late").alias("late_rows"),
+            F.count_if("_tie").alias("tie_rows"),
+            F.avg("_hours").alias("avg_late_hours"),
+            F.max("_hours").alias("max_late_hours"),
+        )
+        .withColumn("late_share", ((F.col("late_rows") + F.col("tie_rows")) / F.col("staged_rows")).cast("double"))
+    )

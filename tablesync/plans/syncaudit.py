@@ -118,3 +118,28 @@ FROM s
 LEFT JOIN p ON p.table_schema = s.table_schema AND p.table_name = s.table_name
 LEFT JOIN h ON h._s = lower(s.table_schema) AND h._t = lower(s.table_name)
 """
+
+
+def sync_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and month of the change: staged rows that arrived after their sync window, and how late."""
+    return audit.lag_by_month(_t(spark, folder, "staged_changes"), CURSOR)
+
+
+_FW = audit.FILE_WATERMARK
+
+SYNC_LAG_BY_MONTH_SQL = f"""
+WITH r AS (
+  SELECT regexp_extract(file_name, '{_PATH}', 1) AS table_schema, regexp_extract(file_name, '{_PATH}', 2) AS table_name,
+         batch_id, timezone('UTC', {CURSOR}) AS c,
+         try_strptime(nullif(regexp_extract(file_name, '{_FW}', 1), ''), '%Y-%m-%d %H:%M:%S') AS w
+  FROM staged_changes
+)
+SELECT table_schema, table_name, CAST(date_trunc('month', c) AS DATE) AS month,
+       count(*) AS staged_rows, count(DISTINCT batch_id) AS batches,
+       count(*) FILTER (WHERE c < w) AS late_rows, count(*) FILTER (WHERE c = w) AS tie_rows,
+       avg(CASE WHEN c < w THEN (epoch_us(w) - epoch_us(c)) / 3600000000.0 END) AS avg_late_hours,
+       max(CASE WHEN c < w THEN (epoch_us(w) - epoch_us(c)) / 3600000000.0 END) AS max_late_hours,
+       CAST(count(*) FILTER (WHERE c < w) + count(*) FILTER (WHERE c = w) AS DOUBLE) / count(*) AS late_share
+FROM r
+GROUP BY 1, 2, 3
+"""

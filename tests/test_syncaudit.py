@@ -8,7 +8,13 @@ from collections import defaultdict
 from pyspark.sql import types as T
 
 from helpers import rows_of
-from tablesync.operators.syncaudit import repeated_sync_files, stage_orphans, staged_file_summary, watermark_gaps
+from tablesync.operators.syncaudit import (
+    lag_by_month,
+    repeated_sync_files,
+    stage_orphans,
+    staged_file_summary,
+    watermark_gaps,
+)
 
 HISTORY = T.StructType(
     [
@@ -170,3 +176,70 @@ def test_watermark_gaps_counts_rows_past_the_watermark(spark):
             ("s", "w", "updated_at", D(2024, 1, 1), None, 0, 0, None, None, False),
         ]
     )
+
+
+LAG_STAGED = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
+
+
+def _lag_rows():
+    # Made-up staged rows of two tables: a hot month with many on-time rows, late rows from earlier
+    # months, a row exactly at its file's watermark, rows without a cursor, and a file whose name
+    # carries no watermark.
+    f1 = "gs://bkt/fin/ledger/ledger-INC-2024-02-01 00:00:00-000000000000.parquet"
+    f2 = "gs://bkt/fin/ledger/ledger-INC-2024-02-15 00:00:00-000000000001.parquet"
+    f3 = "gs://bkt/crm/acct/acct-INC-2024-03-01 00:00:00-000000000000.parquet"
+    f4 = "gs://bkt/crm/acct/acct-full.parquet"
+    rows = [(i, D(2024, 2, 3, i % 24), 1, f1) for i in range(40)]
+    rows += [
+        (100, D(2024, 1, 31, 12), 1, f1),
+        (101, D(2024, 2, 1), 1, f1),
+        (102, D(2024, 2, 10), 2, f2),
+        (103, D(2024, 1, 20), 2, f2),
+        (104, None, 2, f2),
+        (104, None, 2, f2),
+        (200, D(2024, 2, 29, 18), 1, f3),
+        (201, D(2024, 3, 2), 1, f3),
+        (202, D(2024, 1, 5), 9, f4),
+    ]
+    return rows
+
+
+def _brute_force_lag(rows):
+    groups = defaultdict(list)
+    for _, cur, batch, name in rows:
+        schema, table, base = name.split("/")[-3:]
+        wm = None
+        if "-INC-" in base:
+            wm = D.strptime(base.split("-INC-")[1][:19], "%Y-%m-%d %H:%M:%S")
+        month = None if cur is None else dt.date(cur.year, cur.month, 1)
+        groups[(schema, table, month)].append((cur, batch, wm))
+    out = []
+    for (schema, table, month), members in groups.items():
+        late = [(wm - cur).total_seconds() / 3600 for cur, _, wm in members if cur and wm and cur < wm]
+        ties = sum(1 for cur, _, wm in members if cur and wm and cur == wm)
+        n = len(members)
+        out.append(
+            (
+                schema, table, month, n, len({b for _, b, _ in members}), len(late), ties,
+                sum(late) / len(late) if late else None, max(late) if late else None, (len(late) + ties) / n,
+            )
+        )
+    return out
+
+
+def test_lag_by_month_matches_brute_force(spark):
+    rows = _lag_rows()
+    got = lag_by_month(spark.createDataFrame(rows, LAG_STAGED), "updated_at").collect()
+    assert rows_of(got) == rows_of(_brute_force_lag(rows))
+    by_month = {(r["table_name"], r["month"]): r for r in got}
+    assert by_month[("ledger", dt.date(2024, 1, 1))]["late_rows"] == 2
+    assert by_month[("ledger", dt.date(2024, 2, 1))]["tie_rows"] == 1
+    assert by_month[("ledger", None)]["staged_rows"] == 2
+    assert by_month[("acct", dt.date(2024, 1, 1))]["late_rows"] == 0
