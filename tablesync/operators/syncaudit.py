@@ -5,9 +5,10 @@ of them matched, so the second run logs zero inserts and counts all of them as u
 that no incremental history row names were exported but never merged. A table whose newest staged
 cursor is far past its stored watermark has syncs that fell behind.
 
-All three are grouped aggregates that combine map-side; the only join of full rows is the staged rows
-against the state, a control table with one row per table, which is broadcast after counting it so
-that a table holding most of the staged rows is not gathered into one task.
+All of them are grouped aggregates that combine map-side. A staged file's table and watermark are parsed
+from its path once per file, not once per row; the staged rows then join that per-file table on the file
+name. It is broadcast after counting it, so a table holding most of the staged rows is not gathered into
+one task, and past the limit the plain join on the file name stays.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from tablesync.operators.sizing import broadcast_if_small
 
 FILE_KEY = ["schema_name", "table_name", "file_name"]
 
-# Above this many state rows the staged rows are joined to the state without broadcasting it.
-MAX_BROADCAST_TABLES = 1_000_000
+# Above this many staged files the staged rows are joined to the per-file table without broadcasting it.
+MAX_BROADCAST_FILES = 2_000_000
 
 # A staged file's path ends in <schema>/<table>/<file name>.
 STAGED_PATH = r"([^/]+)/([^/]+)/[^/]+$"
@@ -32,6 +33,18 @@ def staged_table(file_name: Column) -> tuple[Column, Column]:
     return F.regexp_extract(file_name, STAGED_PATH, 1), F.regexp_extract(file_name, STAGED_PATH, 2)
 
 
+def staged_files(staged: DataFrame) -> DataFrame:
+    """One row per staged file: ``file_name`` with the ``table_schema`` and ``table_name`` in its path.
+
+    Every row of a file shares its path, so the path is parsed once per distinct file instead of once
+    per row; the distinct is combined map-side and the result has one row per file.
+    """
+    schema, table = staged_table(F.col("file_name"))
+    return staged.select("file_name").distinct().select(
+        "file_name", schema.alias("table_schema"), table.alias("table_name")
+    )
+
+
 def repeated_sync_files(history: DataFrame) -> DataFrame:
     """Staged files with more than one INCREMENTAL history row, and whether the repeats are replays.
 
@@ -120,20 +133,29 @@ def watermark_gaps(state: DataFrame, staged: DataFrame, cursor: str, history: Da
     """Per copied, incremental table of the typed state: how far its staged rows run past its watermark.
 
     ``state`` is the typed state (``state_from_control``), ``staged`` the staged rows with their
-    ``file_name``, ``history`` the typed history. Names are compared without case. The staged rows are
-    joined to the state, one row per table, before they are counted per table; ``lag_hours`` is the
-    newest staged cursor minus the watermark.
+    ``file_name``, ``history`` the typed history. Names are compared without case. Each staged file is
+    matched to its table's state once, and the rows are joined to that per-file table on the file name
+    before they are counted per table; ``lag_hours`` is the newest staged cursor minus the watermark.
     """
     tables = state.where(F.col("copy_done") & F.col("incremental")).select(
         "table_schema", "table_name", "ts_column", F.col("last_export_date").alias("watermark")
     )
-    schema, table = staged_table(F.col("file_name"))
-    rows = staged.select(
-        F.lower(schema).alias("_s"), F.lower(table).alias("_t"), F.col(f"`{cursor}`").cast(T.TimestampNTZType()).alias("_c")
-    )
     keyed = tables.select("*", F.lower("table_schema").alias("_s"), F.lower("table_name").alias("_t"))
+    # Non-null join keys: a nullable key makes the optimizer add a not-null filter on the parsed path
+    # and push it below the distinct, which would parse the path once per row again.
+    files = staged_files(staged.where(F.col("file_name").isNotNull()))
+    file_state = (
+        files.select(
+            "file_name",
+            F.coalesce(F.lower("table_schema"), F.lit("")).alias("_s"),
+            F.coalesce(F.lower("table_name"), F.lit("")).alias("_t"),
+        )
+        .join(keyed.drop("ts_column"), ["_s", "_t"])
+        .select("file_name", "table_schema", "table_name", "watermark")
+    )
+    rows = staged.select("file_name", F.col(f"`{cursor}`").cast(T.TimestampNTZType()).alias("_c"))
     per_table = (
-        rows.join(broadcast_if_small(keyed.drop("ts_column"), MAX_BROADCAST_TABLES), ["_s", "_t"])
+        rows.join(broadcast_if_small(file_state, MAX_BROADCAST_FILES), "file_name")
         .groupBy("table_schema", "table_name")
         .agg(
             F.count(F.lit(1)).alias("staged_rows"),
@@ -184,20 +206,24 @@ def lag_by_month(staged: DataFrame, cursor: str) -> DataFrame:
     window, so the sync of that window missed it and it waited for a later batch; a strict filter at
     the file's watermark then drops it. ``late_rows`` counts those, ``tie_rows`` the rows exactly at
     the watermark (also dropped by a strict filter), and the late hours run from the change to the
-    watermark. Rows without a cursor form their table's NULL month. One grouped aggregate, combined
+    watermark. Rows without a cursor form their table's NULL month. Each file's table and watermark are
+    read from its name once and joined to the rows on the file name; the grouped aggregate combines
     map-side, so a month holding most of the rows is reduced before the shuffle.
     """
     cur = F.col(f"`{cursor}`").cast(T.TimestampNTZType())
-    wm = file_watermark(F.col("file_name"))
-    schema, table = staged_table(F.col("file_name"))
+    files = staged_files(staged).withColumn("_wm", file_watermark(F.col("file_name")))
+    rows = staged.select("file_name", "batch_id", cur.alias("_c")).join(
+        broadcast_if_small(files, MAX_BROADCAST_FILES), "file_name", "left"
+    )
+    cur, wm = F.col("_c"), F.col("_wm")
     late = cur < wm
     hours = (
         F.unix_micros(wm.cast(T.TimestampType())) - F.unix_micros(cur.cast(T.TimestampType()))
     ) / F.lit(3_600_000_000.0)
     return (
-        staged.select(
-            schema.alias("table_schema"),
-            table.alias("table_name"),
+        rows.select(
+            "table_schema",
+            "table_name",
             F.trunc(F.to_date(cur), "month").alias("month"),
             "batch_id",
             late.alias("_late"),
