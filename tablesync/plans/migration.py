@@ -75,7 +75,8 @@ def create_target_tables(spark: SparkSession, folder: str, database_prefix: str
 
     Selected tables are the state's pairs that the catalog lists as base tables. A table the target
     catalog holds under the folded name is left alone; the others are created from their DDL, with
-    their folder under this run's workspace. Running it again creates nothing.
+    their folder under this run's workspace. Tables already in the Spark catalog are skipped, so
+    running it again creates nothing.
     """
     state, tables, columns, targets = _t(spark, folder, "sync_state", "catalog_tables", "catalog_columns", "target_tables")
     base = tables.where(F.col("table_type") == "BASE TABLE").select("table_schema", "table_name").distinct()
@@ -90,7 +91,6 @@ def create_target_tables(spark: SparkSession, folder: str, database_prefix: str
         rows = [(database_prefix + s, t, d.replace(f"`{s}`.", f"`{database_prefix + s}`.", 1)) for s, t, d in rows]
     root = new_workspace(spark, "target-tables")
     create_tables(spark, rows, root)
-    create_tables(spark, rows, root)
     return result
 
 
