@@ -50,6 +50,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Rows are ranked by ``order`` (greatest first, NULL lowest). Remaining ties are broken by the other
     orderable columns, so exact repeats collapse to one row and the choice is deterministic.
+
+    The struct-valued buffer makes Spark plan a sort-based aggregate rather than a hash aggregate.
+    It still runs partially before the shuffle, so each task ships one row per key it saw; the
+    alternative of joining rows back to per-key maxima would shuffle every row of a hot key.
     """
     keyed = df.where(~any_null(keys))
     rest = [
