@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.session import new_workspace
 from tablesync.sources.tables import load_table
@@ -40,3 +44,42 @@ def unfold(df: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of a folded frame with their original columns."""
     own = {"doc_id": F.col("doc_id"), "text": F.when(~F.col("rest")["text is null"], F.col("text")).alias("text")}
     return df.select(*[own[c] if c in own else F.col("rest")[c].alias(c) for c in columns])
+
+
+def with_columns_of_text(
+    df: DataFrame,
+    make: Callable[..., list[pa.Array]],
+    fields: str,
+    keep_text: bool = True,
+    inputs: tuple[str, ...] = ("text",),
+) -> DataFrame:
+    """``df`` with the columns that ``make`` derives from each batch of ``inputs``, in Arrow batches.
+
+    ``fields`` is their DDL schema. Without ``keep_text`` the texts aren't sent back from Python.
+    """
+    added = T.StructType.fromDDL(fields)
+    kept = [f for f in df.schema.fields if keep_text or f.name != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[f.name] for f in kept] + make(*[batch[c] for c in inputs])
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + added.names)
+
+    return df.mapInArrow(run, T.StructType(kept + added.fields))
+
+
+def labelled(spark: SparkSession, folder: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Texts with their 0/1 ``label``, without the held-out fold; see ``in_fold``.
+
+    A document labelled twice counts once, with the larger label; unlabelled ones are left out.
+    """
+    labels = load_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(label).alias("label"))
+    docs = documents(spark, folder).select("doc_id", "text").filter(~in_fold(folds, held_out))
+    docs = docs.join(labels.filter("label IS NOT NULL"), "doc_id")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
+def in_fold(folds: int, fold_number: int) -> Column:
+    """Whether crc32 of the ``doc_id`` as text leaves ``fold_number``; false for a null ``doc_id``."""
+    fold_of = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return F.coalesce(fold_of == fold_number, F.lit(False))
