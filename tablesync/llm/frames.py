@@ -68,15 +68,20 @@ def with_columns_of_text(
     return df.mapInArrow(run, T.StructType(kept + added.fields))
 
 
-def labelled(spark: SparkSession, folder: str, label: str, folds: int, held_out: int) -> DataFrame:
-    """Texts with their 0/1 ``label``, without the held-out fold; see ``in_fold``.
+def labelled(
+    spark: SparkSession, folder: str, label: str, folds: int, held_out: int, most: int
+) -> DataFrame:
+    """About ``most`` texts at most with their 0/1 ``label``, none of the held-out fold; see ``in_fold``.
 
-    A document labelled twice counts once, with the larger label; unlabelled ones are left out.
+    Of more labels a share is chosen by a hash of ``doc_id``. That bounds the labels, so they are
+    broadcast and the texts stay where they are. A document labelled twice has the larger label.
     """
     labels = load_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(label).alias("label"))
-    docs = documents(spark, folder).select("doc_id", "text").filter(~in_fold(folds, held_out))
-    docs = docs.join(labels.filter("label IS NOT NULL"), "doc_id")
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+    labels = labels.filter(F.col("label").isNotNull() & ~in_fold(folds, held_out))
+    share = int(min(most / max(labels.count(), 1), 1.0) * 1_000_000)
+    labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.join(F.broadcast(labels), "doc_id")
 
 
 def in_fold(folds: int, fold_number: int) -> Column:

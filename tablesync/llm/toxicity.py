@@ -41,7 +41,8 @@ STEMS = (4, 7, 1 << 30)
 PRIOR = 3.0
 #: A token must raise the odds by more than this factor (as a logarithm) to add to a segment.
 MARGIN = 1.5
-#: Labelled documents that calibrate the segment scores.
+#: Labelled documents that are counted, and those of them that calibrate the segment scores.
+TRAINING_ROWS = 100_000
 CALIBRATION_ROWS = 20_000
 TOXIC_FROM = 0.7
 _FOLDS, _HELD_OUT = 3, 1
@@ -249,7 +250,7 @@ def score(docs: DataFrame, model: Model, keep_text: bool = True) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those scored toxic, learning from the labels of ``folder``."""
-    model = learn(labelled(spark, folder, "toxic", _FOLDS, _HELD_OUT))
+    model = learn(labelled(spark, folder, "toxic", _FOLDS, _HELD_OUT, TRAINING_ROWS))
     return unfold(score(fold(docs), model).filter(F.col("score") < TOXIC_FROM), docs.columns)
 
 
@@ -258,7 +259,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
     A null text counts as empty and, like any text without toxic words, gets the lowest score.
     """
-    model = learn(labelled(spark, folder, "toxic", _FOLDS, _HELD_OUT))
+    model = learn(labelled(spark, folder, "toxic", _FOLDS, _HELD_OUT, TRAINING_ROWS))
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return score(docs, model, keep_text=False).select(
         "doc_id",
