@@ -11,7 +11,7 @@ def test_matches_sql_on_ties_empty_texts_and_a_hot_group(spark, tmp_path):
     rows = [(i, "hot text", "a") for i in range(100, 400)]
     rows += [(1, "a b", "x"), (2, "ab", None), (3, "A b", "x"), (4, None, "x"), (5, "", "x"), (6, " \t", "x")]
     rows += [(7, "é è", "x"), (8, "éè", "x"), (9, "w" * 100_000, "x"), (10, "w" * 100_000 + "\n", "x")]
-    rows += [(11, "nbsp x", "x"), (12, "nbspx", "x"), (13, "twice", "x"), (13, "twice", "x"), (None, "ab", "x")]
+    rows += [(11, "nbsp\u00a0x", "x"), (12, "nbspx", "x"), (13, "twice", "x"), (13, "twice", "x"), (None, "ab", "x")]
     documents = pd.DataFrame(rows, columns=["doc_id", "text", "part"]).astype({"doc_id": "Int64"})
     spark.createDataFrame(rows, "doc_id long, text string, part string").write.parquet(
         f"{tmp_path}/documents.parquet"
