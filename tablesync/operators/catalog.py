@@ -66,14 +66,13 @@ def select_tables(inventory: DataFrame, selection: DataFrame) -> DataFrame:
     ``table_schema`` and ``table_name``. Views and other object types drop out even
     when chosen, because only base tables hold data to copy.
     """
-    sel = selection.select(
-        F.col("table_schema").alias("_sel_schema"), F.col("table_name").alias("_sel_table")
-    ).distinct()
-    chosen = inventory.join(
-        sel,
-        (F.col("table_schema") == F.col("_sel_schema"))
-        & (F.col("_sel_table").isNull() | (F.col("table_name") == F.col("_sel_table"))),
-        "left_semi",
+    # Single tables and whole schemas are matched apart, so each join has its full key.
+    tables = selection.where(F.col("table_name").isNotNull()).select("table_schema", "table_name").distinct()
+    schemas = selection.where(F.col("table_name").isNull()).select("table_schema").distinct()
+    chosen = (
+        inventory.join(tables.withColumn("_table", F.lit(True)), ["table_schema", "table_name"], "left")
+        .join(schemas.withColumn("_schema", F.lit(True)), "table_schema", "left")
+        .where(F.col("_table").isNotNull() | F.col("_schema").isNotNull())
     )
     return chosen.where(is_base_table()).select(*TID, "table_type", "total_rows").distinct()
 

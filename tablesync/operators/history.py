@@ -64,11 +64,12 @@ def incremental_volume_by_table(sync_history: DataFrame) -> DataFrame:
     )
 
 
-def incremental_history(sync_history: DataFrame, schema: str) -> DataFrame:
-    """The incremental loads recorded for a schema's tables, schema compared without case."""
-    return sync_history.where(
-        (F.lower(F.col("schema_name")) == F.lower(F.lit(schema))) & (F.col("load_type") == "INCREMENTAL")
-    )
+def incremental_history(sync_history: DataFrame, schema: str, table: str | None = None) -> DataFrame:
+    """The incremental loads recorded for a schema's tables, or one of them; names without case."""
+    wanted = (F.lower(F.col("schema_name")) == schema.lower()) & (F.col("load_type") == "INCREMENTAL")
+    if table is not None:
+        wanted = wanted & (F.lower(F.col("table_name")) == table.lower())
+    return sync_history.where(wanted)
 
 
 def initial_load_files(load_history: DataFrame, schema: str, table: str) -> DataFrame:

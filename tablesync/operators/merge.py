@@ -98,7 +98,8 @@ def merge_changes(
     alias = {c: f"_d{i}" for i, c in enumerate(cols)}
     right = keyed.select(*[_q(c).alias(alias[c]) for c in cols], F.lit(True).alias("_hit"))
     cond = reduce(lambda a, b: a & b, [_q(k) == F.col(alias[k]) for k in keys])
-    joined = target.join(right, cond, "left")
+    # Target rows without a key match nothing; outside the join they can't gather in one task.
+    joined = target.where(~any_null(keys)).join(right, cond, "left")
     replace = F.col("_hit").isNotNull()
     if newer_only:
         newer = F.struct(*[F.col(alias[c]) for c in newer_only]) >= F.struct(*[_q(c) for c in newer_only])
@@ -113,7 +114,8 @@ def merge_changes(
     target_keys = target.select(*[_q(k) for k in keys]).join(delta_keys, list(keys), "left_semi").distinct()
     inserted = keyed.join(target_keys, list(keys), "left_anti").select(*[_q(c) for c in cols])
     inserted = inserted.unionByName(null_keyed).withColumn(CHANGE, F.lit("inserted"))
-    return kept_or_updated.unionByName(inserted)
+    unkeyed = target.where(any_null(keys)).withColumn(CHANGE, F.lit("kept"))
+    return kept_or_updated.unionByName(unkeyed).unionByName(inserted)
 
 
 def merge_upsert(

@@ -5,10 +5,8 @@ of them matched, so the second run logs zero inserts and counts all of them as u
 that no incremental history row names were exported but never merged. A table whose newest staged
 cursor is far past its stored watermark has syncs that fell behind.
 
-All of them are grouped aggregates that combine map-side. A staged file's table and watermark are parsed
-from its path once per file, not once per row; the staged rows then join that per-file table on the file
-name. It is broadcast after counting it, so a table holding most of the staged rows is not gathered into
-one task, and past the limit the plain join on the file name stays.
+All of them are grouped aggregates that combine map-side. A staged file's table and watermark are cut out
+of its path at fixed marks, which is cheap enough to do for every row.
 """
 
 from __future__ import annotations
@@ -17,31 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.sizing import broadcast_if_small
-
 FILE_KEY = ["schema_name", "table_name", "file_name"]
 
-# Above this many staged files the staged rows are joined to the per-file table without broadcasting it.
-MAX_BROADCAST_FILES = 2_000_000
-
-# A staged file's path ends in <schema>/<table>/<file name>.
-STAGED_PATH = r"([^/]+)/([^/]+)/[^/]+$"
-
 
 def staged_table(file_name: Column) -> tuple[Column, Column]:
-    """The schema and table a staged file belongs to, taken from the two folders above it."""
-    return F.regexp_extract(file_name, STAGED_PATH, 1), F.regexp_extract(file_name, STAGED_PATH, 2)
+    """The schema and table of a staged file, whose path ends in <schema>/<table>/<file name>.
 
-
-def staged_files(staged: DataFrame) -> DataFrame:
-    """One row per staged file: ``file_name`` with the ``table_schema`` and ``table_name`` in its path.
-
-    Every row of a file shares its path, so the path is parsed once per distinct file instead of once
-    per row; the distinct is combined map-side and the result has one row per file.
+    Both are empty for a path without these folders and NULL for a NULL path.
     """
-    schema, table = staged_table(F.col("file_name"))
-    return staged.select("file_name").distinct().select(
-        "file_name", schema.alias("table_schema"), table.alias("table_name")
+    parts = F.split(file_name, "/")
+    inside = F.size(parts) >= 3
+    return tuple(
+        F.when(inside, F.try_element_at(parts, F.lit(i))).when(file_name.isNotNull(), F.lit("")) for i in (-3, -2)
     )
 
 
@@ -133,29 +118,21 @@ def watermark_gaps(state: DataFrame, staged: DataFrame, cursor: str, history: Da
     """Per copied, incremental table of the typed state: how far its staged rows run past its watermark.
 
     ``state`` is the typed state (``state_from_control``), ``staged`` the staged rows with their
-    ``file_name``, ``history`` the typed history. Names are compared without case. Each staged file is
-    matched to its table's state once, and the rows are joined to that per-file table on the file name
-    before they are counted per table; ``lag_hours`` is the newest staged cursor minus the watermark.
+    ``file_name``, ``history`` the typed history. Names are compared without case. ``lag_hours`` is the
+    newest staged cursor minus the watermark.
     """
     tables = state.where(F.col("copy_done") & F.col("incremental")).select(
         "table_schema", "table_name", "ts_column", F.col("last_export_date").alias("watermark")
     )
     keyed = tables.select("*", F.lower("table_schema").alias("_s"), F.lower("table_name").alias("_t"))
-    # Non-null join keys: a nullable key makes the optimizer add a not-null filter on the parsed path
-    # and push it below the distinct, which would parse the path once per row again.
-    files = staged_files(staged.where(F.col("file_name").isNotNull()))
-    file_state = (
-        files.select(
-            "file_name",
-            F.coalesce(F.lower("table_schema"), F.lit("")).alias("_s"),
-            F.coalesce(F.lower("table_name"), F.lit("")).alias("_t"),
-        )
-        .join(keyed.drop("ts_column"), ["_s", "_t"])
-        .select("file_name", "table_schema", "table_name", "watermark")
+    staged_schema, staged_name = staged_table(F.col("file_name"))
+    rows = staged.select(
+        F.lower(staged_schema).alias("_s"),
+        F.lower(staged_name).alias("_t"),
+        F.col(f"`{cursor}`").cast(T.TimestampNTZType()).alias("_c"),
     )
-    rows = staged.select("file_name", F.col(f"`{cursor}`").cast(T.TimestampNTZType()).alias("_c"))
     per_table = (
-        rows.join(broadcast_if_small(file_state, MAX_BROADCAST_FILES), "file_name")
+        rows.join(keyed.drop("ts_column"), ["_s", "_t"])
         .groupBy("table_schema", "table_name")
         .agg(
             F.count(F.lit(1)).alias("staged_rows"),
@@ -189,14 +166,14 @@ def watermark_gaps(state: DataFrame, staged: DataFrame, cursor: str, history: Da
     )
 
 
-# An increment file's name carries the watermark its rows were exported after: <table>-INC-<time>-<shard>.
-FILE_WATERMARK = r"-INC-(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})-[^/]*$"
-
-
 def file_watermark(file_name: Column) -> Column:
-    """The export watermark written into an increment file's name, zoneless; NULL when it has none."""
-    text = F.regexp_extract(file_name, FILE_WATERMARK, 1)
-    return F.when(text != "", text).try_cast(T.TimestampNTZType())
+    """The watermark that an increment file's rows were exported after, zoneless; NULL when it has none.
+
+    The file's name carries it: <table>-INC-<time>-<shard>.
+    """
+    name = F.substring_index(file_name, "/", -1)
+    text = F.substring(F.substring_index(name, "-INC-", -1), 1, len("2024-01-01 00:00:00"))
+    return F.when(F.contains(name, F.lit("-INC-")), text).try_cast(T.TimestampNTZType())
 
 
 def lag_by_month(staged: DataFrame, cursor: str) -> DataFrame:
@@ -206,14 +183,14 @@ def lag_by_month(staged: DataFrame, cursor: str) -> DataFrame:
     window, so the sync of that window missed it and it waited for a later batch; a strict filter at
     the file's watermark then drops it. ``late_rows`` counts those, ``tie_rows`` the rows exactly at
     the watermark (also dropped by a strict filter), and the late hours run from the change to the
-    watermark. Rows without a cursor form their table's NULL month. Each file's table and watermark are
-    read from its name once and joined to the rows on the file name; the grouped aggregate combines
+    watermark. Rows without a cursor form their table's NULL month. The grouped aggregate combines
     map-side, so a month holding most of the rows is reduced before the shuffle.
     """
     cur = F.col(f"`{cursor}`").cast(T.TimestampNTZType())
-    files = staged_files(staged).withColumn("_wm", file_watermark(F.col("file_name")))
-    rows = staged.select("file_name", "batch_id", cur.alias("_c")).join(
-        broadcast_if_small(files, MAX_BROADCAST_FILES), "file_name", "left"
+    schema, table = staged_table(F.col("file_name"))
+    rows = staged.select(
+        schema.alias("table_schema"), table.alias("table_name"), "batch_id", cur.alias("_c"),
+        file_watermark(F.col("file_name")).alias("_wm"),
     )
     cur, wm = F.col("_c"), F.col("_wm")
     late = cur < wm

@@ -21,7 +21,7 @@ from tablesync.operators.conform import conform_columns as conform, manifest_col
 from tablesync.operators.load import load_metrics as per_file_metrics
 from tablesync.operators.merge import align_to, latest_per_key as newest, merge_metrics as metrics, merge_upsert as upsert
 from tablesync.plans.migrate import load_snapshot
-from tablesync.plans.sync import replay_batches, seed_state, sync_table
+from tablesync.plans.sync import replay_batches, seed_state, sync_pending, sync_placeable, sync_table
 from tablesync.session import new_workspace, use_utc
 from tablesync.sources import stage
 from tablesync.sources.store import SyncStore, state_from_control
@@ -379,8 +379,6 @@ def sync_pending_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     Only the ledger has staged rows in these inputs; the other pending tables have nothing to read.
     """
-    from tablesync.plans.sync import sync_pending
-
     (staged,) = _tables(spark, folder, "staged_changes")
     store = _seeded_store(spark, folder, "sync-pending")
 
@@ -417,12 +415,11 @@ d AS ({_newest_sql('p', f"batch_id DESC, updated_at DESC NULLS LAST, file_name D
 
 # --- checks on staged changes ---------------------------------------------------------------------
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows without a key or a cursor, set aside in their own table with the reason."""
+    """Staged rows without a key or a cursor, set aside in their own table with the reason; all other
+    rows go on to the merge."""
     (staged,) = _tables(spark, folder, "staged_changes")
-    _, bad = quality.split_unplaceable(staged, KEY, CURSOR)
-    store = SyncStore(new_workspace(spark, "quarantine"))
-    path = store.quarantine_path(SCHEMA, TABLE)
-    bad.write.mode("overwrite").parquet(path)
+    store = _seeded_store(spark, folder, "quarantine")
+    _, path = sync_placeable(spark, store, staged, SCHEMA, TABLE, KEY, CURSOR)
     return spark.read.parquet(path)
 
 

@@ -13,7 +13,7 @@ from tablesync.functions import logs as runlogs
 from tablesync.functions.timestamps import LOGGED_TIME
 from tablesync.operators import history as hist
 from tablesync.session import new_workspace, use_utc
-from tablesync.sources.store import SyncStore
+from tablesync.sources.store import SyncStore, content_key
 from tablesync.sources.tables import load_table
 
 
@@ -107,8 +107,8 @@ def append_load_history(spark: SparkSession, folder: str) -> DataFrame:
     typed = rows.selectExpr(
         "CAST(NULL AS STRING) AS table_catalog", "*", "CAST(0 AS BIGINT) AS batch_id"
     )
-    store.append_history(typed, "bulk-load-log")
-    store.append_history(typed, "bulk-load-log")
+    for _ in range(2):
+        store.append_history(typed, content_key("bulk-load-log", typed))
     return store.history(spark).where("load_type = 'INITIAL'").select(*rows.columns)
 
 

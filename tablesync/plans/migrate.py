@@ -21,7 +21,7 @@ from tablesync.operators.load import load_metrics
 from tablesync.operators.names import TID
 from tablesync.sources.stage import export_full
 from tablesync.sources.store import STATE_SCHEMA, SyncStore
-from tablesync.sources.target import write_version
+from tablesync.sources.target import publish_table, write_version
 
 Clock = Callable[[], dt.datetime]
 
@@ -41,8 +41,8 @@ def load_snapshot(
 ) -> tuple[str, DataFrame, DataFrame]:
     """Bulk-load a staged snapshot into a new target version through the manifest projection.
 
-    Columns follow the manifest order, the cursor becomes zoneless UTC, and the texts 'NULL' and
-    'null' become NULL. A value that cannot be cast to its target type fails the load (ANSI casts).
+    Columns follow the manifest order and keep the target's types, and the texts 'NULL' and 'null'
+    become NULL. A value that cannot be cast to its target type fails the load (ANSI casts).
     Returns ``(target folder, per-file metrics, history rows)``.
     """
     staged = spark.read.parquet(staged_path)
@@ -76,9 +76,9 @@ def copy_table(
     clock: Clock = _now,
 ) -> dict:
     """Export, load and log one table; returns its new state row (copied, watermark set)."""
-    schema, table = state["table_schema"], state["table_name"]
-    staged_path = export_full(source, store.stage, schema, table, 0)
-    target_path, per_file, _ = load_snapshot(spark, store, staged_path, state, source.schema, 0, clock)
+    schema, table, batch_id = state["table_schema"], state["table_name"], int(state["batch_id"] or 0)
+    staged_path = export_full(source, store.stage, schema, table, batch_id)
+    target_path, per_file, _ = load_snapshot(spark, store, staged_path, state, source.schema, batch_id, clock)
     per_file.unpersist()
     new = dict(state)
     ts = state.get("ts_column")
@@ -87,7 +87,7 @@ def copy_table(
         if top is not None:
             old = new.get("last_export_date")
             new["last_export_date"] = max(old, top) if old else top
-    new.update(copy_done=True, batch_id=0, target_path=target_path)
+    new.update(copy_done=True, target_path=target_path)
     return new
 
 
@@ -106,19 +106,22 @@ def migrate(
     """Initial migration of the selected tables; returns the state of the selected tables.
 
     Tables already copied in the store's state are skipped unless ``refresh``; a table with no source
-    to read is left pending. State is kept between runs, so an interrupted migration resumes where it
-    stopped.
+    to read is left pending. Each table is published in the session's catalog and its state written as
+    soon as it is loaded, so a rerun after an interruption copies only the tables that are missing. A
+    refresh continues the numbers of the table's earlier loads, whose history rows stay.
     """
     chosen = cat.select_tables(catalog_tables, selection).select(*TID)
     manifest = cat.build_manifest(catalog_tables, catalog_columns, key_usage).join(chosen, TID, "left_semi")
-    manifest = manifest.select(
+    earlier = store.state(spark).select(*TID, "batch_id")
+    manifest = manifest.join(earlier.withColumn("_known", F.lit(True)), TID, "left")
+    if not refresh:
+        manifest = manifest.where(F.col("_known").isNull())
+    fresh = manifest.select(
         *TID, "table_columns", "export_type", "copy_done", "last_export_date", "ts_column", "key_columns",
-        "incremental", F.lit(0).cast("bigint").alias("batch_id"), F.lit(None).cast("string").alias("target_path"),
+        "incremental", F.coalesce(F.col("batch_id") + 1, F.lit(0)).cast("bigint").alias("batch_id"),
+        F.lit(None).cast("string").alias("target_path"),
+        F.lit(None).cast(STATE_SCHEMA["streams"].dataType).alias("streams"),
     )
-    existing = store.state(spark)
-    fresh = manifest.join(existing.select(*TID), TID, "left_anti")
-    if refresh:
-        fresh = manifest
     version = store.next_state_version(spark)
     store.write_state(fresh, version)
 
@@ -130,18 +133,19 @@ def migrate(
     jobs = [(s, sources(s["table_schema"], s["table_name"])) for s in todo]
     jobs = [(s, src) for s, src in jobs if src is not None]
 
-    def run(job):
+    def run(job: tuple[dict, DataFrame]) -> None:
         state, source = job
-        return copy_table(spark, store, state, source, clock)
+        done = copy_table(spark, store, state, source, clock)
+        publish_table(spark, done["table_schema"], done["table_name"], done["target_path"])
+        row = tuple(done.get(f.name) for f in STATE_SCHEMA.fields)
+        store.write_state(spark.createDataFrame([row], STATE_SCHEMA), version + 1)
 
     if parallelism > 1:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            done = list(pool.map(run, jobs))
+            list(pool.map(run, jobs))
     else:
-        done = [run(j) for j in jobs]
-    if done:
-        rows = spark.createDataFrame([tuple(d.get(f.name) for f in STATE_SCHEMA.fields) for d in done], STATE_SCHEMA)
-        store.write_state(rows, store.next_state_version(spark))
+        for job in jobs:
+            run(job)
     return store.state(spark).join(chosen, TID, "left_semi")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
 from tablesync.operators.merge import CHANGE, align_to, any_null, change_counts, latest_per_key, merge_changes
+from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
@@ -128,6 +129,19 @@ def sync_table(
     )
 
 
+def sync_placeable(
+    spark: SparkSession, store: SyncStore, staged: DataFrame, schema: str, table: str, key: str, ts_column: str
+) -> tuple[SyncResult, str]:
+    """Set aside the staged rows without a key or a cursor, with the reason, and sync all others.
+
+    Returns the sync's result and the folder of the rows set aside.
+    """
+    good, bad = split_unplaceable(staged, key, ts_column)
+    path = store.quarantine_path(schema, table)
+    bad.write.mode("overwrite").parquet(path)
+    return sync_table(spark, store, good, schema, table), path
+
+
 def sync_pending(
     spark: SparkSession,
     store: SyncStore,
@@ -177,8 +191,14 @@ def replay_batches(
     * one merge of those rows into the target gives the final version.
 
     One history row per non-empty batch and one state version per batch are recorded, with the counts
-    each sync would have logged. Returns the final target.
+    each sync would have logged. They continue the table's stored state, if there is one: its names and
+    column list, its batch numbers and its versions. Returns the final target.
     """
+    known = state_row(store, spark, schema, table) or {
+        "table_schema": schema, "table_name": table, "export_type": "parquet", "batch_id": None, "state_version": -1
+    }
+    schema, table = known["table_schema"], known["table_name"]
+    last_batch = int(known["batch_id"] or 0)
     ntz = T.TimestampNTZType()
     wm_text = F.lit(watermark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(ntz)
     per_batch = staged.groupBy(batch_column).agg(F.max(F.col(ts_column)).cast(ntz).alias("_bmax"))
@@ -191,7 +211,8 @@ def replay_batches(
     applied = staged.join(limits, batch_column, "inner").where(
         F.col(ts_column).cast(ntz) > F.col("_before")
     ).drop("_before")
-    applied = null_tokens(applied)
+    # The merge and the counts below read these rows several times.
+    applied = null_tokens(applied).persist(StorageLevel.MEMORY_AND_DISK)
 
     order = [batch_column, ts_column] + [c for c in ("file_name",) if c in applied.columns]
     final_delta = align_to(latest_per_key(applied, keys, order), target.schema)
@@ -219,16 +240,16 @@ def replay_batches(
         .withColumn("_ins", F.coalesce("_ins", F.lit(0)) + F.coalesce("_nulls", F.lit(0)))
         .withColumn("_upd", F.coalesce("_upd", F.lit(0)))
         .where((F.col("_ins") + F.col("_upd")) > 0)
+        .withColumn("_number", F.row_number().over(Window.orderBy(batch_column)))
     )
     batches = batches.persist()
-
-    root = store.target_root(schema, table)
-    final_path = f"{root}/replayed"
-    result.write.mode("overwrite").parquet(final_path)
+    count = batches.count()
+    final_path = write_version(result, store.target_root(schema, table), last_batch + count)
 
     loaded_at = F.lit(clock()).cast("timestamp")
+    number = F.col("_number") + last_batch
     history = batches.select(
-        F.lit(None).cast("string").alias("table_catalog"),
+        F.lit(known.get("table_catalog")).cast("string").alias("table_catalog"),
         F.lit(schema).alias("table_schema"),
         F.lit(table).alias("table_name"),
         F.lit("INCREMENTAL").alias("load_type"),
@@ -239,26 +260,26 @@ def replay_batches(
         F.lit(0).cast("bigint").alias("errors_seen"),
         loaded_at.alias("loaded_at"),
         F.lit("LOADED").alias("status"),
-        F.col(batch_column).cast("bigint").alias("batch_id"),
+        number.cast("bigint").alias("batch_id"),
     )
     store.append_history(
-        history, F.concat(F.lit(f"{schema}.{table}.replay."), F.lpad(F.col("batch_id").cast("string"), 6, "0"))
-    )
-    state = batches.select(
-        F.lit(None).cast("string").alias("table_catalog"),
-        F.lit(schema).alias("table_schema"),
-        F.lit(table).alias("table_name"),
-        F.lit(None).cast("string").alias("table_columns"),
-        F.lit("parquet").alias("export_type"),
-        F.lit(True).alias("copy_done"),
-        F.col("_after").alias("last_export_date"),
-        F.lit(ts_column).alias("ts_column"),
-        F.array(*[F.lit(k) for k in keys]).alias("key_columns"),
-        F.lit(True).alias("incremental"),
-        F.col(batch_column).cast("bigint").alias("batch_id"),
-        F.lit(final_path).alias("target_path"),
+        history, F.concat(F.lit(f"{schema}.{table}."), F.lpad(F.col("batch_id").cast("string"), 6, "0"))
     )
-    store.write_state(state, F.col("batch_id"))
+    kept = spark.createDataFrame([tuple(known.get(f.name) for f in STATE_SCHEMA.fields)], STATE_SCHEMA)
+    changed = {
+        "copy_done": F.lit(True),
+        "last_export_date": F.col("_after"),
+        "ts_column": F.lit(ts_column),
+        "key_columns": F.array(*[F.lit(k) for k in keys]),
+        "incremental": F.lit(True),
+        "batch_id": number.cast("bigint"),
+        "target_path": F.lit(final_path),
+    }
+    columns = [changed.get(f.name, F.col(f"_kept.{f.name}")).alias(f.name) for f in STATE_SCHEMA.fields]
+    one = kept.select(F.lit(True).alias("_one"), F.struct("*").alias("_kept"))
+    state = batches.withColumn("_one", F.lit(True)).join(F.broadcast(one), "_one").select("_number", *columns)
+    store.write_state(state, F.col("_number") + int(known["state_version"]))
+    applied.unpersist()
     batches.unpersist()
     per_batch.unpersist()
     return spark.read.parquet(final_path)

@@ -63,7 +63,8 @@ def stage_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stage_orphans(files, hist.normalize_sync_history(_t(spark, folder, "sync_history")))
 
 
-_PATH = audit.STAGED_PATH
+# A staged file's path ends in <schema>/<table>/<table>-INC-<watermark>-<shard>.
+_PATH = r"([^/]+)/([^/]+)/[^/]+$"
 
 STAGE_ORPHANS_SQL = f"""
 WITH f AS (
@@ -125,7 +126,7 @@ def sync_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return audit.lag_by_month(_t(spark, folder, "staged_changes"), CURSOR)
 
 
-_FW = audit.FILE_WATERMARK
+_FW = r"-INC-(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})-[^/]*$"
 
 SYNC_LAG_BY_MONTH_SQL = f"""
 WITH r AS (

@@ -41,6 +41,11 @@ STATE_SCHEMA = T.StructType(
         T.StructField("incremental", T.BooleanType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("target_path", T.StringType()),
+        # The last micro-batch that each stream has merged into the table.
+        T.StructField(
+            "streams",
+            T.ArrayType(T.StructType([T.StructField("stream", T.StringType()), T.StructField("epoch", T.LongType())])),
+        ),
     ]
 )
 
@@ -84,9 +89,17 @@ def state_from_control(sync_state: DataFrame) -> DataFrame:
         (F.lower(F.col("incremental")) == "true").alias("incremental"),
         F.lit(0).cast("bigint").alias("batch_id"),
         F.lit(None).cast("string").alias("target_path"),
+        F.lit(None).cast(STATE_SCHEMA["streams"].dataType).alias("streams"),
     )
 
 
+def content_key(label: str, rows: DataFrame) -> str:
+    """A history key for a whole log: the same for the same rows in any order, another for other rows."""
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    total, count = rows.agg(digest, F.count(F.lit(1))).first()
+    return f"{label}-{count}-{total or 0}"
+
+
 @dataclass(frozen=True)
 class SyncStore:
     """Paths of one migration's records under ``root``."""
@@ -112,9 +125,12 @@ class SyncStore:
         return f"{self.root}/quarantine/{schema}/{table}"
 
     def _read(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+        """The records under ``path``, or None if nothing was written there yet."""
         try:
             return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     # history -----------------------------------------------------------------------------------
@@ -124,8 +140,7 @@ class SyncStore:
         key = F.lit(batch_key) if isinstance(batch_key, str) else batch_key
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], key.alias("batch_key"))
         (
-            out.coalesce(1)
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_key")
             .parquet(self.history_path)
@@ -147,7 +162,7 @@ class SyncStore:
         out = rows.select(
             *[F.col(f.name).cast(f.dataType) for f in STATE_SCHEMA.fields], ver.cast("bigint").alias("state_version")
         )
-        out.coalesce(1).write.mode("overwrite").parquet(f"{self.state_path}/write={uuid.uuid4().hex}")
+        out.write.mode("overwrite").parquet(f"{self.state_path}/write={uuid.uuid4().hex}")
 
     def _state_log(self, spark: SparkSession) -> DataFrame | None:
         return self._read(spark, self.state_path, STATE_LOG_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,32 @@ def write_version(df: DataFrame, table_root: str, version: int) -> str:
     return path
 
 
+def publish_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
+    """Make the rows at ``path`` readable as ``schema.table`` in the session's catalog.
+
+    A table of that name is pointed at the new version and gets the columns it lacks; it is never
+    dropped. The table is external, so its files stay with the version that wrote them.
+    """
+    database, name = (f"`{x.replace('`', '``')}`" for x in (schema, table))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"CREATE TABLE {database}.{name} USING PARQUET LOCATION '{path}'")
+        return
+    known = {c.lower() for c in spark.table(f"{database}.{name}").columns}
+    added = [f for f in spark.read.parquet(path).schema.fields if f.name.lower() not in known]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {database}.{name} ADD COLUMNS ({columns})")
+    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(f"{database}.{name}")
+
+
 def write_clustered(
-    df: DataFrame, path: str, layout_column: str, max_records_per_file: int | None = 1_000_000
+    df: DataFrame,
+    path: str,
+    layout_column: str | None,
+    max_records_per_file: int | None = 1_000_000,
+    loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Write ``df`` with files grouped by the date of ``layout_column``, NULL dates in their own folder.
 
@@ -31,7 +57,13 @@ def write_clustered(
     The row hash splits a date (or a single instant) that holds a large share of the rows over several
     tasks. Inside each task rows are sorted by time, which keeps per-file min/max statistics tight for
     time filters. Returns the rows read back in the original column order and types.
+
+    Without a ``layout_column`` (a source partitioned by ingestion time has none) the rows get a column
+    ``loaded_at`` with the time of this load, and its date is the layout.
     """
+    if layout_column is None:
+        df = df.withColumn("loaded_at", F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+        layout_column = "loaded_at"
     part = "_layout_date"
     ts = F.col(f"`{layout_column}`")
     hashable = [F.col(f"`{f.name}`") for f in df.schema.fields if _hashable(f.dataType)]

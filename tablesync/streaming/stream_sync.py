@@ -10,10 +10,11 @@ checkpoint records which files were committed. Every micro-batch is merged with
   stream's target versions carry the staged batch and file of each row's version in two extra columns;
   ``stream_target`` drops them.
 
-A micro-batch can be replayed after a failure with the same id. The target version it writes is named
-by that id and derived from the version the state pointed to before it, the history row is keyed by it,
-and the state is written last; a replay of a batch the state already records is skipped. So a restart
-never applies a staged row twice.
+A micro-batch can be replayed after a failure with the same id. The state records the last micro-batch
+of each stream, known by its checkpoint, and is written last: a replay of a micro-batch it records is
+skipped, and any other one repeats the same target version and history row, numbered after the table's
+last batch of any kind. So a restart never applies a staged row twice, and batch syncs and other streams
+in between never make a stream skip rows.
 """
 
 from __future__ import annotations
@@ -62,21 +63,18 @@ def merge_micro_batch(
     keys: Sequence[str],
     ts_column: str,
     clock: Callable[[], dt.datetime],
+    stream: str,
     fail_after_target: Callable[[int], bool] | None = None,
-    known: dict | None = None,
 ) -> None:
-    """Merge one micro-batch; safe to call again with the same ``epoch_id``.
-
-    ``known`` carries the state row this query wrote last, so a running stream does not read the
-    state back for every micro-batch; the first micro-batch after a start reads it from the store.
-    """
+    """Merge one micro-batch of ``stream``; safe to call again with the same ``epoch_id``."""
     spark = batch.sparkSession
-    row = known.get("row") if known else None
+    row = state_row(store, spark, schema, table)
     if row is None:
-        row = state_row(store, spark, schema, table)
-    batch_id = epoch_id + 1
-    if row is None or int(row["batch_id"] or 0) >= batch_id or batch.isEmpty():
+        raise ValueError(f"no sync state for {schema}.{table}")
+    epochs = {s["stream"]: s["epoch"] for s in row["streams"] or []}
+    if epochs.get(stream, -1) >= epoch_id or batch.isEmpty():
         return
+    batch_id = int(row["batch_id"] or 0) + 1
     target = with_version_columns(spark.read.parquet(row["target_path"]))
     staged = null_tokens(batch)
     order = [ts_column] + [c for c in ("batch_id", "file_name") if c in staged.columns]
@@ -114,7 +112,7 @@ def merge_micro_batch(
         ],
         HISTORY_SCHEMA,
     )
-    store.append_history(history, f"{row['table_schema']}.{row['table_name']}.stream.{batch_id:06d}")
+    store.append_history(history, f"{row['table_schema']}.{row['table_name']}.{batch_id:06d}")
 
     old = row["last_export_date"]
     new = counts["max_cursor"]
@@ -124,12 +122,10 @@ def merge_micro_batch(
         copy_done=True,
         batch_id=batch_id,
         target_path=target_path,
-        state_version=int(row["state_version"]) + 1,
+        streams=sorted((epochs | {stream: epoch_id}).items()),
     )
     state = spark.createDataFrame([tuple(values.get(f.name) for f in STATE_SCHEMA.fields)], STATE_SCHEMA)
-    store.write_state(state, values["state_version"])
-    if known is not None:
-        known["row"] = values
+    store.write_state(state, int(row["state_version"]) + 1)
 
 
 def sync_stream(
@@ -158,10 +154,8 @@ def sync_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = filter_since(reader.option("recursiveFileLookup", "true").parquet(stage_path), ts_column, start_watermark)
 
-    known: dict = {}
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_micro_batch(batch, epoch_id, store, schema, table, keys, ts_column, clock, fail_after_target, known)
+        merge_micro_batch(batch, epoch_id, store, schema, table, keys, ts_column, clock, checkpoint, fail_after_target)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

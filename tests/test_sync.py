@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import rows_of
-from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_table
+from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_placeable, sync_table
 from tablesync.sources.store import SyncStore, state_from_control
 from tablesync.streaming.stream_sync import stream_target, sync_stream
 
@@ -130,3 +130,71 @@ def test_watermark_filter_reaches_the_parquet_scan(spark, scratch_dir):
     changes(spark).write.parquet(path)
     plan = filter_since(spark.read.parquet(path), "ts", dt.datetime(2024, 1, 10))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts," in plan
+
+
+def more_changes(spark):
+    # Made-up changes that are staged after those of ``changes``.
+    return spark.createDataFrame(
+        [(1, "a9", ts(21), 4, "f4"), (7, "new", ts(22), 4, "f4"), (8, "new", ts(23), 5, "f5"), (None, "nk2", ts(24), 5, "f5")],
+        ROWS,
+    )
+
+
+def run_stream(spark, store, feed, schema, checkpoint):
+    query = sync_stream(
+        spark, store, feed, schema, "S", "T", ["id"], "ts", dt.datetime(2024, 1, 20), checkpoint, max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    return stream_target(spark.read.parquet(state_row(store, spark, "S", "T")["target_path"]))
+
+
+def test_streams_after_batch_syncs_merge_every_row_once(spark, scratch_dir):
+    store, staged = setup(spark, scratch_dir), changes(spark)
+    sync_table(spark, store, staged.where("batch_id = 1"), "S", "T")
+    synced = sync_table(spark, store, staged.where("batch_id > 1"), "S", "T")
+    before = spark.read.parquet(synced.target_path).collect()
+    later = more_changes(spark)
+    for b in (4, 5):
+        later.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{scratch_dir}/feed/batch={b}")
+    got = run_stream(spark, store, f"{scratch_dir}/feed", later.schema, f"{scratch_dir}/one").collect()
+    expected = [r for r in before if r["id"] != 1] + [(1, "a9", ts(21)), (7, "new", ts(22)), (8, "new", ts(23)), (None, "nk2", ts(24))]
+    assert rows_of(got) == rows_of(expected)
+
+    other = spark.createDataFrame([(9, "second", ts(25), 6, "f6")], ROWS)
+    other.coalesce(1).write.parquet(f"{scratch_dir}/feed2/batch=6")
+    got = run_stream(spark, store, f"{scratch_dir}/feed2", later.schema, f"{scratch_dir}/two").collect()
+    assert rows_of(got) == rows_of([*expected, (9, "second", ts(25))])
+    # The first stream goes on where it stopped, although another one has written since.
+    spark.createDataFrame([(10, "third", ts(26), 7, "f7")], ROWS).coalesce(1).write.parquet(f"{scratch_dir}/feed/batch=7")
+    got = run_stream(spark, store, f"{scratch_dir}/feed", later.schema, f"{scratch_dir}/one").collect()
+    assert rows_of(got) == rows_of([*expected, (9, "second", ts(25)), (10, "third", ts(26))])
+    numbers = [r["batch_id"] for r in store.history(spark).collect()]
+    assert sorted(numbers) == list(range(1, len(numbers) + 1))
+
+
+def test_replay_continues_a_store_in_use(spark, scratch_dir):
+    store, staged = setup(spark, scratch_dir), changes(spark)
+    first = sync_table(spark, store, staged, "S", "T")
+    before = state_row(store, spark, "S", "T")
+    replayed = replay_batches(
+        spark, store, more_changes(spark), spark.read.parquet(first.target_path), "s", "t", before["last_export_date"], ["id"], "ts"
+    ).collect()
+    after = state_row(store, spark, "S", "T")
+    assert store.state(spark).count() == 1
+    assert (after["table_catalog"], after["table_columns"]) == ("c", "id,v,ts")
+    assert after["last_export_date"] == dt.datetime(2024, 1, 24) and after["batch_id"] == 3
+    assert rows_of(spark.read.parquet(after["target_path"]).collect()) == rows_of(replayed)
+    assert rows_of(spark.read.parquet(first.target_path).collect()) != rows_of(replayed)
+    following = sync_table(spark, store, spark.createDataFrame([(11, "x", ts(27), 8, "f8")], ROWS), "S", "T")
+    assert rows_of(spark.read.parquet(following.target_path).collect()) == rows_of([*replayed, (11, "x", ts(27))])
+    assert store.history(spark).count() == 4
+
+
+def test_rows_that_cannot_be_placed_are_set_aside_and_the_rest_merged(spark, scratch_dir):
+    store = setup(spark, scratch_dir)
+    staged = changes(spark).union(spark.createDataFrame([(5, "no time", None, 3, "f3")], ROWS))
+    result, path = sync_placeable(spark, store, staged, "S", "T", "id", "ts")
+    bad = spark.read.parquet(path).select("id", "v", "reason").collect()
+    assert rows_of(bad) == rows_of([(None, "nk", "null_key"), (5, "no time", "null_cursor")])
+    merged = {(r["id"], r["v"]) for r in spark.read.parquet(result.target_path).collect()}
+    assert merged == {(1, "a2"), (2, "b2"), (3, "c2"), (4, "old"), (None, "n")}
