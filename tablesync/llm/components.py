@@ -21,7 +21,7 @@ def _to_smallest(links: DataFrame, among_larger: bool) -> DataFrame:
     smallest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     moved = near.join(smallest, "a")
     if among_larger:
-        return moved.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        return moved.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = smallest.select("a", F.col("m").alias("b"))
     return moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(own).filter("a <> b").distinct()
 

@@ -7,11 +7,11 @@
    agree on a component with probability equal to their weighted Jaccard similarity. Points later than
    all components need are never drawn.
 3. Components in bands of ``BAND`` values put similar texts into common buckets. Instead of all pairs of
-   a bucket, each text is compared with a few leaders: one text per bucket and class of length, another
+   a bucket, each text is compared with a few leaders: two texts per bucket and class of length, others
    in every band.
 4. Candidates are verified on the whole multisets. The likeliest candidate of each text comes first;
-   after that only candidates between different groups remain, and all of these are verified. New
-   leaders, now from the middle of their groups, take turns until a turn joins no more groups.
+   after that only candidates between different groups remain, joined by new ones whose leaders come
+   from the middle of these groups, and all of them are verified.
 """
 
 from __future__ import annotations
@@ -122,21 +122,29 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     return keyed.join(shared, "band", "left_semi")
 
 
-def _candidates(buckets: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+def _candidates(buckets: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """(``node``, ``a``, ``b``, ``shared``): each text paired with the leaders of its buckets.
 
-    Leaders are chosen by a hash that differs by band and ``turn``. Once there are links, texts with
-    more of them come first: they lie in the middle of their group, where most others are near.
+    The two leaders of a bucket are chosen by a hash that differs by band. Once there are links, texts
+    with more of them come first: they lie in the middle of their group, where most others are near.
     """
-    rank = F.xxhash64("node", "band", F.lit(turn))
+    rank = F.xxhash64("node", "band")
     ranked = buckets.withColumn("degree", F.lit(0))
     if links is not None:
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
         degree = F.floor(F.log2(F.coalesce("count", F.lit(0)) + 1)).alias("degree")
         ranked = buckets.join(degrees, "node", "left").select(*buckets.columns, degree)
-    leaders = ranked.groupBy("band", "class").agg(F.max_by("node", F.struct("degree", rank)).alias("b"))
+    leaders = ranked.groupBy("band", "class").agg(
+        F.array_distinct(
+            F.array(
+                F.max_by("node", F.struct("degree", rank)),
+                F.max_by("node", F.struct("degree", F.bitwise_not(rank))),
+            )
+        ).alias("leaders")
+    )
     reach = F.explode(F.array(*[F.col("class") + i for i in range(CLASS_REACH)]))
-    pairs = buckets.join(leaders.select("band", "b", reach.alias("class")), ["band", "class"]).filter("node <> b")
+    leaders = leaders.select("band", "leaders", reach.alias("class"))
+    pairs = buckets.join(leaders, ["band", "class"]).select("node", F.explode("leaders").alias("b")).filter("node <> b")
     pairs = pairs.select("node", F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     return pairs.groupBy("node", "a", "b").agg(F.count("*").alias("shared"))
 
@@ -228,17 +236,12 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     buckets = saved(_buckets(nodes), "near-buckets")
     packed = _packed(texts, nodes.join(buckets.select("node").distinct(), "node", "left_semi"))
 
-    candidates = saved(_candidates(buckets, None, 0), "near-candidates")
+    candidates = saved(_candidates(buckets), "near-candidates")
     likeliest = candidates.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
     links = saved(_verified(likeliest.select("pair.a", "pair.b").distinct(), packed), "near-links")
-    groups, turn = saved(components(links), "near-groups"), 0
-    while True:
-        found = saved(_verified(_apart(candidates, groups), packed), "near-links")
-        if turn and found.isEmpty():
-            break
-        links, turn = links.union(found), turn + 1
-        groups = saved(components(links), "near-groups")
-        candidates = _candidates(buckets, links, turn)
+    groups = components(links)
+    rest = candidates.union(_candidates(buckets, links))
+    groups = components(links.union(_verified(_apart(rest, groups), packed)))
 
     members = nodes.join(groups, "node", "left").select(
         "node", "first", "n", F.coalesce("root", "node").alias("root")
