@@ -15,7 +15,7 @@ partitions. Texts send their pairs to these partitions in packed arrays and get
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,8 @@ from tablesync.llm.words import hashed_words, mix
 VOCABULARY = 1 << 19
 #: Counts above this one are reliable and not discounted.
 DISCOUNTED = 5
+#: Distinct values that a task gathers before it sends them on.
+PORTION = 1_500_000
 _FOLDS, _HELD_OUT = 7, 2
 #: Stands for the end of a text as a word, and for its start as the word before the first.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -120,35 +122,30 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[starts], np.add.reduceat(count[order], starts) if len(key) else count
 
 
-class _Counter:
-    """Counts values of a whole task, merging whenever many have gathered."""
-
-    def __init__(self):
-        self.keys, self.counts, self.size = [], [], 0
-
-    def add(self, values: np.ndarray) -> None:
-        key, count = np.unique(values, return_counts=True)
-        self.keys.append(key)
-        self.counts.append(count)
-        self.size += len(key)
-        if self.size > 8_000_000:
-            self.result()
-
-    def result(self) -> tuple[np.ndarray, np.ndarray]:
-        key, count = _summed(self.keys, self.counts)
-        self.keys, self.counts, self.size = [key], [count], 0
-        return key, count
+def _counted(
+    batches: Iterator[pa.RecordBatch], values: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct values of the tokens with their counts, in portions that bound the memory of a task."""
+    keys, counts, size = [], [], 0
+    for batch in batches:
+        for _, hashes, at in tokens(batch["text"]):
+            key, count = np.unique(values(hashes, at), return_counts=True)
+            keys.append(key)
+            counts.append(count)
+            size += len(key)
+            if size > PORTION:
+                yield _summed(keys, counts)
+                keys, counts, size = [], [], 0
+    if keys:
+        yield _summed(keys, counts)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(``word``, ``n``) of all tokens of ``texts``; a word is its 64-bit hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter()
-        for batch in batches:
-            for _, hashes, _ in tokens(batch["text"]):
-                counter.add(hashes.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in counter.result()], names=["word", "n"])
+        for portion in _counted(batches, lambda hashes, _: hashes.view(np.int64)):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in portion], names=["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -182,17 +179,13 @@ def count_pairs(texts: DataFrame, words: Words, buckets: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter()
-        for batch in batches:
-            for _, hashes, at in tokens(batch["text"]):
-                counter.add(shared.value.pairs(hashes, at))
-        pairs, counts = counter.result()
-        part = shared.value.parts(pairs, buckets)
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(buckets + 1))
-        for i in np.flatnonzero(np.diff(ends)):
-            own = order[ends[i] : ends[i + 1]]
-            yield _row(i, _pack_sorted(pairs[own]), _pack(counts[own]))
+        for pairs, counts in _counted(batches, shared.value.pairs):
+            part = shared.value.parts(pairs, buckets)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(buckets + 1))
+            for i in np.flatnonzero(np.diff(ends)):
+                own = order[ends[i] : ends[i + 1]]
+                yield _row(i, _pack_sorted(pairs[own]), _pack(counts[own]))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, keys, counts = None, [], []
