@@ -21,7 +21,7 @@ from tablesync.operators.conform import conform_columns as conform, manifest_col
 from tablesync.operators.load import load_metrics as per_file_metrics
 from tablesync.operators.merge import align_to, latest_per_key as newest, merge_metrics as metrics, merge_upsert as upsert
 from tablesync.plans.migrate import load_snapshot
-from tablesync.plans.sync import replay_batches, seed_state, sync_pending, sync_placeable, sync_table
+from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.session import new_workspace, use_utc
 from tablesync.sources import stage
 from tablesync.sources.store import SyncStore, state_from_control
@@ -365,10 +365,9 @@ def sync_table_increment(spark: SparkSession, folder: str) -> DataFrame:
     """
     (staged,) = _tables(spark, folder, "staged_changes")
     store = _seeded_store(spark, folder, "sync")
-    first = sync_table(spark, store, staged, SCHEMA, TABLE)
-    second = sync_table(spark, store, staged, SCHEMA, TABLE)
-    path = second.target_path or first.target_path
-    return spark.read.parquet(path)
+    for _ in range(2):
+        sync_table(spark, store, staged, SCHEMA, TABLE)
+    return read_target(spark, state_row(store, spark, SCHEMA, TABLE))
 
 
 SYNC_TABLE_INCREMENT_SQL = f"WITH {_SYNC_DELTA} {_merge_sql('d')}"

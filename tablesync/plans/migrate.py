@@ -87,7 +87,7 @@ def copy_table(
         if top is not None:
             old = new.get("last_export_date")
             new["last_export_date"] = max(old, top) if old else top
-    new.update(copy_done=True, target_path=target_path)
+    new.update(copy_done=True, target_path=target_path, target_parts=None)
     return new
 
 
@@ -120,6 +120,7 @@ def migrate(
         *TID, "table_columns", "export_type", "copy_done", "last_export_date", "ts_column", "key_columns",
         "incremental", F.coalesce(F.col("batch_id") + 1, F.lit(0)).cast("bigint").alias("batch_id"),
         F.lit(None).cast("string").alias("target_path"),
+        F.lit(None).cast("array<string>").alias("target_parts"),
         F.lit(None).cast(STATE_SCHEMA["streams"].dataType).alias("streams"),
     )
     version = store.next_state_version(spark)

@@ -44,7 +44,7 @@ def migrate_tables(spark: SparkSession, folder: str, schema: str = "finance") ->
     store = SyncStore(new_workspace(spark, "migrate"))
     selection = spark.createDataFrame([(schema, None)], "table_schema string, table_name string")
     state = migrate(spark, store, tables, columns, keys, selection, _sources(spark, folder))
-    return state.drop("target_path", "streams")
+    return state.drop("target_path", "target_parts", "streams")
 
 
 def resume_migration(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Incremental sync: one stateful cycle per table, all pending tables, or a replay of staged batches.
 
 A cycle reads the table's watermark from the state, stages the rows past it as one batch, reduces the
-batch to the newest row per key, upserts it into the current target version, writes a new version,
-appends one history row and advances the watermark. Writes follow the store's order (stage, target,
+batch to the newest row per key, upserts it into the current target version, writes the buckets it
+changes as a new version, appends one history row and advances the watermark. Writes follow the store's order (stage, target,
 history, state), so a rerun after success finds nothing past the new watermark and changes nothing,
 and a rerun after a failure redoes the same batch into the same folders.
 """
@@ -14,14 +14,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
-from tablesync.operators.merge import CHANGE, align_to, any_null, change_counts, latest_per_key, merge_changes
+from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes
 from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
+from tablesync.sources.buckets import ROWS_PER_BUCKET, merge_into_buckets, read_target
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
 from tablesync.sources.target import write_version
@@ -38,7 +39,7 @@ class SyncResult:
     table: str
     batch_id: int | None
     staged_path: str | None
-    target_path: str | None
+    target_parts: tuple[str, ...]
     rows_inserted: int
     rows_updated: int
     watermark: dt.datetime | None
@@ -79,25 +80,27 @@ def sync_table(
     schema: str,
     table: str,
     clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> SyncResult:
     """One incremental cycle for one table; see the module text."""
     row = state_row(store, spark, schema, table)
     if row is None or not row["key_columns"] or not row["ts_column"] or not row["target_path"]:
-        return SyncResult(schema, table, None, None, None, 0, 0, None if row is None else row["last_export_date"])
+        return SyncResult(schema, table, None, None, (), 0, 0, None if row is None else row["last_export_date"])
     keys, ts = list(row["key_columns"]), row["ts_column"]
     watermark = row["last_export_date"] or EPOCH
     batch_id = int(row["batch_id"] or 0) + 1
     staged_path, staged = export_incremental(source, ts, watermark, store.stage, schema, table)
     if staged_path is None:
-        return SyncResult(schema, table, None, None, row["target_path"], 0, 0, watermark)
-
-    target = spark.read.parquet(row["target_path"])
-    # The delta feeds both the replacing join and the insert anti join; keep it once.
-    delta = prepare_delta(spark.read.parquet(staged_path), target.schema, keys, ts).persist(StorageLevel.MEMORY_AND_DISK)
-    obs = Observation(f"merge_{batch_id}")
-    merged = merge_changes(target, delta, keys).observe(obs, *change_counts()).drop(CHANGE)
-    target_path = write_version(merged, store.target_root(schema, table), batch_id)
-    counts = obs.get
+        parts = row["target_parts"] or [row["target_path"]]
+        return SyncResult(schema, table, None, None, tuple(parts), 0, 0, watermark)
+
+    # The delta names the buckets and feeds the replacing join and the insert anti join; keep it once.
+    columns = read_target(spark, row).schema
+    delta = prepare_delta(spark.read.parquet(staged_path), columns, keys, ts).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = merge_into_buckets(
+        spark, row, delta, keys, store.target_root(schema, table), batch_id, rows_per_bucket=rows_per_bucket
+    )
+    counts = merged.counts
     delta.unpersist()
 
     history = _one_row(
@@ -122,10 +125,10 @@ def sync_table(
 
     new_wm = max(watermark, staged["max_cursor"]) if staged["max_cursor"] else watermark
     values = dict(row)
-    values.update(last_export_date=new_wm, copy_done=True, batch_id=batch_id, target_path=target_path)
+    values.update(last_export_date=new_wm, copy_done=True, batch_id=batch_id, target_path=merged.path, target_parts=merged.parts)
     store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
     return SyncResult(
-        schema, table, batch_id, staged_path, target_path, counts["rows_inserted"], counts["rows_updated"], new_wm
+        schema, table, batch_id, staged_path, tuple(merged.parts), counts["rows_inserted"], counts["rows_updated"], new_wm
     )
 
 
@@ -274,6 +277,7 @@ def replay_batches(
         "incremental": F.lit(True),
         "batch_id": number.cast("bigint"),
         "target_path": F.lit(final_path),
+        "target_parts": F.lit(None).cast("array<string>"),
     }
     columns = [changed.get(f.name, F.col(f"_kept.{f.name}")).alias(f.name) for f in STATE_SCHEMA.fields]
     one = kept.select(F.lit(True).alias("_one"), F.struct("*").alias("_kept"))

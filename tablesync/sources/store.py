@@ -40,7 +40,9 @@ STATE_SCHEMA = T.StructType(
         T.StructField("key_columns", T.ArrayType(T.StringType())),
         T.StructField("incremental", T.BooleanType()),
         T.StructField("batch_id", T.LongType()),
+        # The folder of the last write, and all folders that make up the table, if it is in buckets.
         T.StructField("target_path", T.StringType()),
+        T.StructField("target_parts", T.ArrayType(T.StringType())),
         # The last micro-batch that each stream has merged into the table.
         T.StructField(
             "streams",
@@ -89,6 +91,7 @@ def state_from_control(sync_state: DataFrame) -> DataFrame:
         (F.lower(F.col("incremental")) == "true").alias("incremental"),
         F.lit(0).cast("bigint").alias("batch_id"),
         F.lit(None).cast("string").alias("target_path"),
+        F.lit(None).cast("array<string>").alias("target_parts"),
         F.lit(None).cast(STATE_SCHEMA["streams"].dataType).alias("streams"),
     )
 

@@ -23,30 +23,22 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators.conform import null_tokens
-from tablesync.operators.merge import CHANGE, align_to, change_counts, latest_per_key, merge_changes
+from tablesync.operators.merge import CHANGE, align_to, latest_per_key
 from tablesync.operators.state import filter_since
 from tablesync.plans.sync import state_row
+from tablesync.sources.buckets import merge_into_buckets, read_target
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
-from tablesync.sources.target import write_version
 
 VERSION_BATCH = "_version_batch_id"
 VERSION_FILE = "_version_file_name"
-
-
-def with_version_columns(target: DataFrame) -> DataFrame:
-    """A target without version columns gets NULL ones: its rows count as older than any staged row."""
-    out = target
-    if VERSION_BATCH not in target.columns:
-        out = out.withColumn(VERSION_BATCH, F.lit(None).cast("bigint"))
-    if VERSION_FILE not in target.columns:
-        out = out.withColumn(VERSION_FILE, F.lit(None).cast("string"))
-    return out
+#: Rows that no stream has written have NULL here and count as older than any staged row.
+VERSION_COLUMNS = T.StructType([T.StructField(VERSION_BATCH, T.LongType()), T.StructField(VERSION_FILE, T.StringType())])
 
 
 def stream_target(target: DataFrame) -> DataFrame:
@@ -75,29 +67,22 @@ def merge_micro_batch(
     if epochs.get(stream, -1) >= epoch_id or batch.isEmpty():
         return
     batch_id = int(row["batch_id"] or 0) + 1
-    target = with_version_columns(spark.read.parquet(row["target_path"]))
     staged = null_tokens(batch)
     order = [ts_column] + [c for c in ("batch_id", "file_name") if c in staged.columns]
     newest = latest_per_key(staged, keys, order)
-    lineage = newest.select(
-        "*",
-        F.col("batch_id").cast("bigint").alias(VERSION_BATCH) if "batch_id" in staged.columns else F.lit(None).cast("bigint").alias(VERSION_BATCH),
-        F.col("file_name").cast("string").alias(VERSION_FILE) if "file_name" in staged.columns else F.lit(None).cast("string").alias(VERSION_FILE),
-    )
-    # The delta feeds the replacing join, the insert anti join and the key semi join; keep it once.
-    delta = align_to(lineage, target.schema).persist(StorageLevel.MEMORY_AND_DISK)
-    obs = Observation(f"stream_{epoch_id}")
-    merged = (
-        merge_changes(target, delta, keys, newer_only=[ts_column, VERSION_BATCH, VERSION_FILE])
-        .observe(
-            obs,
-            *change_counts(),
-            F.max(F.when(F.col(CHANGE) != "kept", F.col(ts_column))).cast(T.TimestampNTZType()).alias("max_cursor"),
-        )
-        .drop(CHANGE)
+    lineage = newest.select("*", *[
+        (F.col(c) if c in staged.columns else F.lit(None)).cast(VERSION_COLUMNS[v].dataType).alias(v)
+        for c, v in (("batch_id", VERSION_BATCH), ("file_name", VERSION_FILE))
+    ])
+    columns = stream_target(read_target(spark, row)).schema
+    # The delta names the buckets and feeds the replacing join and the insert anti join; keep it once.
+    delta = align_to(lineage, T.StructType(columns.fields + VERSION_COLUMNS.fields)).persist(StorageLevel.MEMORY_AND_DISK)
+    newest_cursor = F.max(F.when(F.col(CHANGE) != "kept", F.col(ts_column))).cast(T.TimestampNTZType()).alias("max_cursor")
+    merged = merge_into_buckets(
+        spark, row, delta, keys, store.target_root(schema, table), batch_id,
+        newer_only=[ts_column, VERSION_BATCH, VERSION_FILE], metrics=[newest_cursor], columns=VERSION_COLUMNS,
     )
-    target_path = write_version(merged, store.target_root(schema, table), batch_id)
-    counts = obs.get
+    counts = merged.counts
     delta.unpersist()
     if fail_after_target is not None and fail_after_target(epoch_id):
         raise RuntimeError(f"stopped after writing the target of micro-batch {epoch_id}")
@@ -121,7 +106,8 @@ def merge_micro_batch(
         last_export_date=max(old, new) if old and new else (old or new),
         copy_done=True,
         batch_id=batch_id,
-        target_path=target_path,
+        target_path=merged.path,
+        target_parts=merged.parts,
         streams=sorted((epochs | {stream: epoch_id}).items()),
     )
     state = spark.createDataFrame([tuple(values.get(f.name) for f in STATE_SCHEMA.fields)], STATE_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_placeable, sync_table
+from tablesync.sources.buckets import read_target
 from tablesync.sources.store import SyncStore, state_from_control
 from tablesync.streaming.stream_sync import stream_target, sync_stream
 
@@ -58,7 +59,7 @@ def test_sync_then_rerun_changes_nothing(spark, scratch_dir):
     staged = changes(spark)
     first = sync_table(spark, store, staged, "S", "T")
     assert (first.rows_inserted, first.rows_updated) == (3, 3)
-    got = spark.read.parquet(first.target_path)
+    got = spark.read.parquet(*first.target_parts)
     assert rows_of(got.collect()) == rows_of(
         [
             (1, "a2", ts(13)), (2, "b2", ts(20)), (2, "b2", ts(20)), (None, "n", ts(1)),
@@ -66,7 +67,7 @@ def test_sync_then_rerun_changes_nothing(spark, scratch_dir):
         ]
     )
     second = sync_table(spark, store, staged, "S", "T")
-    assert second.batch_id is None and second.target_path == first.target_path
+    assert second.batch_id is None and second.target_parts == first.target_parts
     history = store.history(spark).collect()
     assert len(history) == 1 and history[0]["rows_total"] == 6
     assert state_row(store, spark, "s", "t")["last_export_date"] == dt.datetime(2024, 1, 20)
@@ -78,8 +79,8 @@ def sequential_replay(spark, root, staged):
     path = None
     for b in sorted(r[0] for r in staged.select("batch_id").distinct().collect()):
         res = sync_table(spark, store, staged.where(F.col("batch_id") == b), "S", "T")
-        path = res.target_path or path
-    return spark.read.parquet(path), store
+        path = res.target_parts or path
+    return spark.read.parquet(*path), store
 
 
 def test_replay_equals_sequential_syncs(spark, scratch_dir):
@@ -102,7 +103,7 @@ def stage_batches(staged, path):
 def test_stream_matches_batch_sync_after_failure_and_restart(spark, scratch_dir):
     staged = changes(spark)
     batch_store = setup(spark, f"{scratch_dir}/batch")
-    expected = spark.read.parquet(sync_table(spark, batch_store, staged, "S", "T").target_path)
+    expected = spark.read.parquet(*sync_table(spark, batch_store, staged, "S", "T").target_parts)
 
     store = setup(spark, f"{scratch_dir}/stream")
     feed = f"{scratch_dir}/feed"
@@ -116,7 +117,7 @@ def test_stream_matches_batch_sync_after_failure_and_restart(spark, scratch_dir)
         pass
     q = sync_stream(*args, max_files_per_trigger=1)
     q.awaitTermination()
-    got = stream_target(spark.read.parquet(state_row(store, spark, "S", "T")["target_path"]))
+    got = stream_target(read_target(spark, state_row(store, spark, "S", "T")))
     assert rows_of(got.collect()) == rows_of(expected.collect())
     batches = [r["batch_id"] for r in store.history(spark).collect()]
     assert sorted(batches) == sorted(set(batches))
@@ -145,14 +146,14 @@ def run_stream(spark, store, feed, schema, checkpoint):
         spark, store, feed, schema, "S", "T", ["id"], "ts", dt.datetime(2024, 1, 20), checkpoint, max_files_per_trigger=1
     )
     query.awaitTermination()
-    return stream_target(spark.read.parquet(state_row(store, spark, "S", "T")["target_path"]))
+    return stream_target(read_target(spark, state_row(store, spark, "S", "T")))
 
 
 def test_streams_after_batch_syncs_merge_every_row_once(spark, scratch_dir):
     store, staged = setup(spark, scratch_dir), changes(spark)
     sync_table(spark, store, staged.where("batch_id = 1"), "S", "T")
     synced = sync_table(spark, store, staged.where("batch_id > 1"), "S", "T")
-    before = spark.read.parquet(synced.target_path).collect()
+    before = spark.read.parquet(*synced.target_parts).collect()
     later = more_changes(spark)
     for b in (4, 5):
         later.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{scratch_dir}/feed/batch={b}")
@@ -177,16 +178,16 @@ def test_replay_continues_a_store_in_use(spark, scratch_dir):
     first = sync_table(spark, store, staged, "S", "T")
     before = state_row(store, spark, "S", "T")
     replayed = replay_batches(
-        spark, store, more_changes(spark), spark.read.parquet(first.target_path), "s", "t", before["last_export_date"], ["id"], "ts"
+        spark, store, more_changes(spark), spark.read.parquet(*first.target_parts), "s", "t", before["last_export_date"], ["id"], "ts"
     ).collect()
     after = state_row(store, spark, "S", "T")
     assert store.state(spark).count() == 1
     assert (after["table_catalog"], after["table_columns"]) == ("c", "id,v,ts")
     assert after["last_export_date"] == dt.datetime(2024, 1, 24) and after["batch_id"] == 3
-    assert rows_of(spark.read.parquet(after["target_path"]).collect()) == rows_of(replayed)
-    assert rows_of(spark.read.parquet(first.target_path).collect()) != rows_of(replayed)
+    assert rows_of(read_target(spark, after).collect()) == rows_of(replayed)
+    assert rows_of(spark.read.parquet(*first.target_parts).collect()) != rows_of(replayed)
     following = sync_table(spark, store, spark.createDataFrame([(11, "x", ts(27), 8, "f8")], ROWS), "S", "T")
-    assert rows_of(spark.read.parquet(following.target_path).collect()) == rows_of([*replayed, (11, "x", ts(27))])
+    assert rows_of(spark.read.parquet(*following.target_parts).collect()) == rows_of([*replayed, (11, "x", ts(27))])
     assert store.history(spark).count() == 4
 
 
@@ -196,5 +197,22 @@ def test_rows_that_cannot_be_placed_are_set_aside_and_the_rest_merged(spark, scr
     result, path = sync_placeable(spark, store, staged, "S", "T", "id", "ts")
     bad = spark.read.parquet(path).select("id", "v", "reason").collect()
     assert rows_of(bad) == rows_of([(None, "nk", "null_key"), (5, "no time", "null_cursor")])
-    merged = {(r["id"], r["v"]) for r in spark.read.parquet(result.target_path).collect()}
+    merged = {(r["id"], r["v"]) for r in spark.read.parquet(*result.target_parts).collect()}
     assert merged == {(1, "a2"), (2, "b2"), (3, "c2"), (4, "old"), (None, "n")}
+
+
+def test_a_sync_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    store = setup(spark, scratch_dir)
+    rows = [(i, f"v{i}", ts(11), 1, "f1") for i in range(40)] + [(None, "no key", ts(11), 1, "f1")]
+    first = sync_table(spark, store, spark.createDataFrame(rows, ROWS), "S", "T", rows_per_bucket=1)
+    keyed = [p for p in first.target_parts if not p.endswith("none")]
+    assert len(keyed) == 4 and len(first.target_parts) == 5  # four rows made up the table before
+    change = spark.createDataFrame([(7, "changed", ts(12), 2, "f2")], ROWS)
+    second = sync_table(spark, store, change, "S", "T")
+    assert len(set(second.target_parts) - set(first.target_parts)) == 1 and len(second.target_parts) == 5
+    before, after = (rows_of(spark.read.parquet(*r.target_parts).collect()) for r in (first, second))
+    assert set(map(str, after)) - set(map(str, before)) == {str(rows_of([(7, "changed", ts(12))])[0])}
+    assert len(after) == len(before)
+    keyless = spark.createDataFrame([(None, "another", ts(13), 3, "f3")], ROWS)
+    third = sync_table(spark, store, keyless, "S", "T")
+    assert set(second.target_parts) < set(third.target_parts) and len(third.target_parts) == 6
