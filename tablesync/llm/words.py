@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 WHITE = b" \t\n\x0b\x0c\r"
 #: Bytes of text handled at once; bounds the memory of the temporary arrays.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 #: Words of more bytes than this are hashed one by one.
 LONG_WORD = 256
 

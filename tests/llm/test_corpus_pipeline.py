@@ -17,7 +17,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rows = [(i, t, f"s{i % 3}") for i, t in enumerate(texts)]
     clean = texts[1].split()
     rows += [(1001, "  " + texts[1], "s1"), (1002, " ".join(clean[:30] + ["x"] + clean[31:] + clean[:40]), "s1")]
-    rows += [(1003, " ".join([*clean[:-1], "changed"]), "s1"), (1004, f"{texts[2]} {ITEM}", "s2"), (1005, None, None), (None, "no id", "s0")]
+    rows += [(1003, " ".join([*clean[:-1], "changed"]), "s1"), (1004, f"{' '.join(texts[2].split()[::-1])} {ITEM}", "s2"), (1005, None, None), (None, "no id", "s0")]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
