@@ -88,3 +88,11 @@ def test_live_catalog_listings_and_create(spark, scratch_dir):
     assert [(r["table_name"], r["table_type"], r["total_rows"]) for r in inv] == [("t1", "BASE TABLE", 2)]
     cols = spark_column_inventory(spark, [db]).orderBy("ordinal_position").collect()
     assert [(r["column_name"], r["ordinal_position"], r["data_type"]) for r in cols] == [("id", 1, "bigint"), ("from", 2, "string")]
+
+
+def test_layout_by_load_time_when_the_source_has_none(spark, scratch_dir):
+    loaded = dt.datetime(2024, 6, 2, 8, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1,), (2,)], "id bigint")
+    back = write_clustered(rows, f"{scratch_dir}/t", None, loaded_at=loaded)
+    assert sorted(map(tuple, back.collect())) == [(1, loaded.replace(tzinfo=None)), (2, loaded.replace(tzinfo=None))]
+    assert all("_layout_date=2024-06-02" in f for f in back.inputFiles())

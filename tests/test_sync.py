@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import rows_of
-from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_placeable, sync_table
+from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.sources.buckets import read_target
 from tablesync.sources.store import SyncStore, state_from_control
 from tablesync.streaming.stream_sync import stream_target, sync_stream
@@ -216,3 +216,21 @@ def test_a_sync_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     keyless = spark.createDataFrame([(None, "another", ts(13), 3, "f3")], ROWS)
     third = sync_table(spark, store, keyless, "S", "T")
     assert set(second.target_parts) < set(third.target_parts) and len(third.target_parts) == 6
+
+
+def test_pending_tables_are_synced_and_others_left(spark, scratch_dir):
+    store = setup(spark, scratch_dir)
+    control = spark.createDataFrame(
+        [("c", "S", "U", "id,v,ts", "parquet", "N", dt.datetime(1970, 1, 1), "ts", "id", "TRUE"),
+         ("c", "S", "V", "id,v,ts", "parquet", "Y", dt.datetime(1970, 1, 1), "ts", "id", "false")], STATE
+    )
+    store.write_state(state_from_control(control), 0)
+    asked = []
+
+    def sources(schema, table):
+        asked.append(table)
+        return changes(spark)
+
+    results = sync_pending(spark, store, sources)
+    assert asked == ["T"] and [(r.table, r.rows_inserted, r.rows_updated) for r in results] == [("T", 3, 3)]
+    assert [(r["table_name"], r["rows_total"]) for r in store.history(spark).collect()] == [("T", 6)]
