@@ -89,3 +89,21 @@ def view_references(catalog_tables: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all("sql", F.lit(REF_PLACEHOLDER), 1)).alias("ref_name"),
     )
     return sources.unionByName(refs).distinct()
+
+
+_COMMENT = r"('(?:[^']|'')*')|--[^\n]*|/\*[\s\S]*?\*/"
+_QUOTED = r"'(?:[^']|'')*'"
+_READ = rf"(?i)\b(?:from|join)\s+({NAME}(?:\.{NAME}){{0,2}})" + _END
+
+
+def tables_read(ddl: Column, schema: Column) -> Column:
+    """The tables a view's DDL reads, as distinct upper-case ``S.T``; a bare name is in ``schema``.
+
+    Unlike the rewrite, this leaves out comments and quoted text. Names defined by WITH aren't tables.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(ddl, _COMMENT, "$1 "), _QUOTED, "''"), "`", "")
+    own = F.transform(cte_names(text), F.upper)
+    names = F.transform(F.regexp_extract_all(text, F.lit(_READ), 1), F.upper)
+    names = F.filter(names, lambda n: n.contains(".") | ~F.array_contains(own, n))
+    full = F.transform(names, lambda n: F.when(n.contains("."), F.substring_index(n, ".", -2)).otherwise(F.concat(F.upper(schema), F.lit("."), n)))
+    return F.array_distinct(full)

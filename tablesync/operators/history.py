@@ -6,7 +6,7 @@ give it types, filter it for the report tabs and summarise it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,3 +121,45 @@ def load_error_summary(load_history: DataFrame) -> DataFrame:
         F.sum("errors").cast("bigint").alias("error_rows"),
         F.bool_and("loaded").alias("all_loaded"),
     )
+
+
+def load_timeline(initial: DataFrame, incremental: DataFrame, schema: str, table: str) -> DataFrame:
+    """One table's loads with the rows the target should have after each; names without case.
+
+    Both frames are sync histories: the initial loads come from the first, the incremental ones from the
+    second. Repeated log rows count once, unreadable counts as 0, loads without a readable time drop out.
+    The running sum covers the loads of one table, so it runs in one task.
+    """
+    wanted = (F.lower("schema_name") == schema.lower()) & (F.lower("table_name") == table.lower())
+    loads = (
+        initial.where(wanted & (F.col("load_type") == "INITIAL")).distinct()
+        .unionByName(incremental.where(wanted & (F.col("load_type") == "INCREMENTAL")).distinct())
+    )
+    typed = normalize_sync_history(loads).where(F.col("loaded_at").isNotNull()).select(
+        "load_type", "file_name", "loaded_at",
+        F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
+        F.coalesce("rows_updated", F.lit(0)).alias("rows_updated"),
+    )
+    so_far = Window.orderBy("loaded_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return typed.withColumn("rows_after", F.sum("rows_inserted").over(so_far))
+
+
+def wait_by_file(staged: DataFrame, loads: DataFrame, ts_column: str) -> DataFrame:
+    """Per staged file the hours from its rows' changes to the first incremental load that names it.
+
+    A load may name several files, each followed by a comma. The times are summed up per file before
+    the join, so a large file costs one row there.
+    """
+    named = loads.where(F.col("load_type") == "INCREMENTAL").select(
+        F.explode(F.split("file_name", ",")).alias("file_name"), normalize_timestamp("loaded_at").alias("loaded_at")
+    )
+    first = named.where("file_name <> ''").groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"))
+    # Counted from a near date, the mean of the microseconds is exact enough.
+    epoch = F.unix_micros(F.lit("2024-01-01 00:00:00").cast("timestamp"))
+    changed = F.unix_micros(F.col(ts_column).cast("timestamp")) - epoch
+    files = staged.groupBy("file_name").agg(
+        F.count(ts_column).alias("changes"), F.max(changed).alias("_last"), F.avg(changed).alias("_mean"), F.min(changed).alias("_first")
+    )
+    loaded = F.unix_micros(F.col("loaded_at").cast("timestamp")) - epoch
+    hours = [((loaded - F.col(c)) / F.lit(3_600_000_000.0)).alias(n) for c, n in (("_last", "min_hours"), ("_mean", "avg_hours"), ("_first", "max_hours"))]
+    return files.join(first, "file_name", "left").select("file_name", "loaded_at", "changes", *hours)

@@ -22,6 +22,7 @@ from tablesync.operators.conform import null_tokens
 from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes
 from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
+from tablesync.operators.versions import lost_changes
 from tablesync.sources.buckets import ROWS_PER_BUCKET, merge_into_buckets, read_target
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
@@ -145,6 +146,30 @@ def sync_placeable(
     return sync_table(spark, store, good, schema, table), path
 
 
+def repair_lost_changes(
+    spark: SparkSession, store: SyncStore, staged: DataFrame, schema: str, table: str
+) -> DataFrame:
+    """Merge the newest staged version of every key that the target lacks or holds only in older ones.
+
+    Strict watermarks lose late rows and ties for good; this brings them back, whatever the watermark,
+    and leaves it where it is. Returns the merged rows with ``target_time``, the target's greatest cursor
+    before. A second repair finds nothing.
+    """
+    row = state_row(store, spark, schema, table)
+    keys, ts = list(row["key_columns"]), row["ts_column"]
+    before = read_target(spark, row)
+    batch_id = int(row["batch_id"] or 0) + 1
+    path = f"{store.root}/repairs/{schema}/{table}/{batch_id:06d}"
+    lost_changes(before, staged, keys[0], [ts, *(c for c in LINEAGE if c in staged.columns)]).write.mode("overwrite").parquet(path)
+    lost = spark.read.parquet(path)
+    if not lost.isEmpty():
+        delta = align_to(null_tokens(lost), before.schema)
+        merged = merge_into_buckets(spark, row, delta, keys, store.target_root(schema, table), batch_id)
+        values = dict(row) | {"batch_id": batch_id, "target_path": merged.path, "target_parts": merged.parts}
+        store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
+    return lost
+
+
 def sync_pending(
     spark: SparkSession,
     store: SyncStore,

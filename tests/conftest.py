@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "catalog_tables", "catalog_columns", "key_usage", "sync_state", "base_rows", "staged_changes",
     "target_tables", "target_columns", "load_history", "sync_history", "grants", "run_log",
+    "ledger_loads", "table_exports",
 ]
 
 

@@ -179,3 +179,16 @@ def test_estimated_keys_are_near_the_count(spark):
     staged = spark.range(40_000).selectExpr("id % 10000 AS k", "id % 2 AS batch_id")
     got = [tuple(r) for r in quality.approx_changed_keys(staged, "k").collect()]
     assert sorted(r[0] for r in got) == [0, 1] and all(abs(r[1] - 5000) < 500 for r in got)
+
+
+def test_view_readiness(spark):
+    views = [
+        ("a", "CREATE VIEW a AS SELECT * FROM `p.Shop.orders` o JOIN items ON 1=1 -- from nowhere\n join shop.ITEMS i2 on 2=2"),
+        ("b", "create view b as with t as (select * from orders) select 'x from y' /* join z */ from t join a on true"),
+        ("c", "create view c as select 1"),
+    ]
+    rows = [("p", "Shop", n, "VIEW", None, None, None, False, ddl) for n, ddl in views]
+    rows += [rows[0], ("p", "Shop", "d", "VIEW", None, None, None, True, "create view d as select * from x")]
+    tables = spark.createDataFrame(rows, f"{TIDS}, table_type string, creation_time timestamp, total_rows bigint, total_logical_bytes bigint, deleted boolean, ddl string")
+    target = spark.createDataFrame([("SHOP", "ORDERS")], "table_schema string, table_name string")
+    check(reconcile.view_readiness(tables, target), ("Shop", "a", 2, ["SHOP.ITEMS"], False), ("Shop", "b", 2, ["SHOP.A"], False), ("Shop", "c", 0, [], True))
