@@ -4,12 +4,13 @@ A cycle reads the table's watermark from the state, stages the rows past it as o
 batch to the newest row per key, upserts it into the current target version, writes the buckets it
 changes as a new version, appends one history row and advances the watermark. Writes follow the store's order (stage, target,
 history, state), so a rerun after success finds nothing past the new watermark and changes nothing,
-and a rerun after a failure redoes the same batch into the same folders.
+and a rerun after a failure redoes the same batch into folders of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -141,8 +142,8 @@ def sync_placeable(
     Returns the sync's result and the folder of the rows set aside.
     """
     good, bad = split_unplaceable(staged, key, ts_column)
-    path = store.quarantine_path(schema, table)
-    bad.write.mode("overwrite").parquet(path)
+    path = f"{store.quarantine_path(schema, table)}/{uuid.uuid4().hex}"
+    bad.write.parquet(path)
     return sync_table(spark, store, good, schema, table), path
 
 
@@ -159,8 +160,8 @@ def repair_lost_changes(
     keys, ts = list(row["key_columns"]), row["ts_column"]
     before = read_target(spark, row)
     batch_id = int(row["batch_id"] or 0) + 1
-    path = f"{store.root}/repairs/{schema}/{table}/{batch_id:06d}"
-    lost_changes(before, staged, keys[0], [ts, *(c for c in LINEAGE if c in staged.columns)]).write.mode("overwrite").parquet(path)
+    path = f"{store.root}/repairs/{schema}/{table}/{uuid.uuid4().hex}"
+    lost_changes(before, staged, keys[0], [ts, *(c for c in LINEAGE if c in staged.columns)]).write.parquet(path)
     lost = spark.read.parquet(path)
     if not lost.isEmpty():
         delta = align_to(null_tokens(lost), before.schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.merge import CHANGE, any_null, change_counts, merge_changes
+from tablesync.sources.target import version_folder
 
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 2_000_000
@@ -81,7 +82,7 @@ def merge_into_buckets(
     """Upsert ``delta`` into the table of ``state`` and write the buckets it touches as a new version.
 
     ``columns`` adds columns that the table doesn't have yet. ``metrics`` are observed besides the change
-    counts. A retry with the same version replaces what the first try wrote.
+    counts.
     """
     target, kept, buckets = touched_target(spark, state, delta, keys, rows_per_bucket)
     for f in columns.fields if columns else []:
@@ -92,7 +93,7 @@ def merge_into_buckets(
     merged = merged.drop(CHANGE).withColumn(BUCKET, bucket_of(keys, buckets))
     if not kept and buckets > 1:
         merged = merged.hint("rebalance", BUCKET)
-    path = f"{table_root.rstrip('/')}/v={version:06d}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    path = version_folder(table_root, version)
+    merged.write.partitionBy(BUCKET).parquet(path)
     written = {f.rsplit("/", 1)[0] for f in spark.read.parquet(path).inputFiles()}
     return Merged(path, sorted(written) + kept, observed.get)

@@ -3,7 +3,7 @@
 Everything lives under one root folder:
 
 * ``stage/``   - staged batches (see ``tablesync.sources.stage``);
-* ``target/<schema>/<table>/v=<n>/`` - target table versions, one per load or sync;
+* ``target/<schema>/<table>/v<n>-<id>/`` - target table versions, a folder for each load or sync;
 * ``history/`` - the load history, partitioned by ``batch_key``;
 * ``state/``   - the sync state, one folder per write, each row carrying its table's ``state_version``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,17 @@ def save_snapshot(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, table_root: str, version: int) -> str:
-    """Write a new version of a target table into its own folder; older versions stay readable."""
-    path = f"{table_root.rstrip('/')}/v={version:06d}"
-    df.write.mode("overwrite").parquet(path)
+    """Write a new version of a target table into a folder of its own; older versions stay readable."""
+    path = version_folder(table_root, version)
+    df.write.parquet(path)
     return path
 
 
+def version_folder(table_root: str, version: int) -> str:
+    """A new folder for one write of a version. A retry gets another one, so no write replaces files."""
+    return f"{table_root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+
+
 def publish_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
     """Make the rows at ``path`` readable as ``schema.table`` in the session's catalog.
 
