@@ -13,7 +13,20 @@ from tablesync.session import new_workspace
 from tablesync.sources.tables import load_table
 
 
+#: Rows that Spark hands to Python at once. Texts are long, and each task holds a batch on both sides.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows, unless they are smaller already."""
+    rows = int(spark.conf.get(_BATCH_SETTING))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_batches(spark)
     return load_table(spark, folder, "documents")
 
 
@@ -32,6 +45,7 @@ def fold(docs: DataFrame) -> DataFrame:
 
     With the other columns out of the way, an operator can name its own columns freely.
     """
+    use_small_batches(docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     return docs.select(
         "doc_id",

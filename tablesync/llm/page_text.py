@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.frames import use_small_batches
 from tablesync.sources.tables import load_table
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
@@ -203,6 +204,7 @@ def extract(pages: DataFrame) -> DataFrame:
     Pages with the same URL path aren't compared with each other, as they hold the same article. A large
     host spans many tasks; a page at the edge of one is compared with its other neighbour.
     """
+    use_small_batches(pages.sparkSession)
     url = F.coalesce("url", F.lit(""))
     rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     keyed = pages.select(
