@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ VOCABULARY = 1 << 19
 #: Counts above this one are reliable and not discounted.
 DISCOUNTED = 5
 #: Distinct values that a task gathers before it sends them on.
-PORTION = 1_500_000
+PORTION = 1_000_000
 _FOLDS, _HELD_OUT = 7, 2
 #: Stands for the end of a text as a word, and for its start as the word before the first.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -95,12 +96,16 @@ class Words:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Integers byte plane by byte plane: the planes of high bytes are constant and compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers from 0 up in as few bytes each as the largest needs, low bytes of all values first."""
+    size = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
+    return bytes([size]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<i8").ravel()
 
 
 def _pack_sorted(values: np.ndarray) -> bytes:
@@ -174,13 +179,12 @@ def number_words(words: DataFrame) -> Words:
     return Words(hashes, counts, np.append(shares, max(1 - shares.sum(), unseen)), total, distinct, factors, unseen)
 
 
-def count_pairs(texts: DataFrame, words: Words, buckets: int) -> DataFrame:
+def count_pairs(texts: DataFrame, words: Broadcast[Words], buckets: int) -> DataFrame:
     """The pair table: per ``bucket`` its ``pairs`` in order and their ``counts``, packed."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs, counts in _counted(batches, shared.value.pairs):
-            part = shared.value.parts(pairs, buckets)
+        for pairs, counts in _counted(batches, words.value.pairs):
+            part = words.value.parts(pairs, buckets)
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(buckets + 1))
             for i in np.flatnonzero(np.diff(ends)):
@@ -221,19 +225,18 @@ class Contexts:
     factors: np.ndarray
 
 
-def weigh_contexts(table: DataFrame, words: Words) -> Contexts:
+def weigh_contexts(table: DataFrame, words: Broadcast[Words]) -> Contexts:
     """Discounts and exactly normalised back-off weights from the whole pair table."""
-    shared = table.sparkSession.sparkContext.broadcast(words)
     names = [f"n{r}" for r in range(1, DISCOUNTED + 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(shared.value.hashes) + 1
+        size = len(words.value.hashes) + 1
         for batch in batches:
             for packed, packed_counts in zip(batch["pairs"], batch["counts"], strict=True):
                 pairs, counts = _unpack_sorted(packed.as_py()), _unpack(packed_counts.as_py())
                 first, second = pairs // size, pairs % size
                 starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-                sums = [first[starts], np.add.reduceat(counts, starts), np.add.reduceat(shared.value.shares[second], starts)]
+                sums = [first[starts], np.add.reduceat(counts, starts), np.add.reduceat(words.value.shares[second], starts)]
                 sums += [np.add.reduceat((counts == r).astype(np.int64), starts) for r in range(1, DISCOUNTED + 2)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums], names=["first", "total", "share", *names])
 
@@ -247,7 +250,7 @@ def weigh_contexts(table: DataFrame, words: Words) -> Contexts:
     free = ((1 - factors) * r) @ types[:DISCOUNTED]
     first, total = rows["first"].to_numpy(), rows["total"].to_numpy().astype(float)
     size = total + (free == 0)
-    sizes, alphas = np.ones(len(words.hashes) + 1), np.ones(len(words.hashes) + 1)
+    sizes, alphas = np.ones(len(words.value.shares)), np.ones(len(words.value.shares))
     sizes[first] = size
     alphas[first] = np.where(free == 0, 1, free) / size / np.maximum(1 - rows["share"].to_numpy(), 1e-12)
     return Contexts(sizes, alphas, factors)
@@ -260,19 +263,19 @@ def pair_scores(words: Words, contexts: Contexts, pairs: np.ndarray, counts: np.
     return np.log10(np.where(counts > 0, seen, contexts.alphas[first] * words.shares[second]))
 
 
-def score_pairs(keyed: DataFrame, table: DataFrame, words: Words, contexts: Contexts, buckets: int) -> DataFrame:
+def score_pairs(
+    keyed: DataFrame, table: DataFrame, words: Broadcast[Words], contexts: Broadcast[Contexts], buckets: int
+) -> DataFrame:
     """(``key``, ``pair_score``): for each text's ``key`` the sum over its pairs.
 
     Rows that share a key are the same text and get its score once.
     """
-    model = keyed.sparkSession.sparkContext.broadcast((words, contexts))
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy()
             for first, hashes, at in tokens(batch["text"]):
-                pairs = model.value[0].pairs(hashes, at)
-                part = model.value[0].parts(pairs, buckets)
+                pairs = words.value.pairs(hashes, at)
+                part = words.value.parts(pairs, buckets)
                 row = np.repeat(np.arange(first, first + len(at) - 1), np.diff(at))
                 order = np.lexsort((pairs, part))
                 ends = np.searchsorted(part[order], np.arange(buckets + 1))
@@ -303,8 +306,8 @@ def score_pairs(keyed: DataFrame, table: DataFrame, words: Words, contexts: Cont
                 at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
                 seen = np.where(known[at] == asked, counts[at], 0) if len(known) else np.zeros(len(asked), np.int64)
                 texts, of_text = np.frombuffer(keys.as_py(), np.int64), _unpack(values.as_py())
-                end = asked % (len(model.value[0].hashes) + 1) == model.value[0].numbers(np.array([END]))[0]
-                sums = np.bincount(of_text, pair_scores(*model.value, asked, seen), len(texts))
+                end = asked % (len(words.value.hashes) + 1) == words.value.numbers(np.array([END]))[0]
+                sums = np.bincount(of_text, pair_scores(words.value, contexts.value, asked, seen), len(texts))
                 found.append((texts, sums, np.bincount(of_text, end, len(texts))))
             columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "score", "ends"])
@@ -316,12 +319,10 @@ def score_pairs(keyed: DataFrame, table: DataFrame, words: Words, contexts: Cont
     return sums.agg(F.sum("score").alias("pair_score"), F.sum("ends").alias("ends"))
 
 
-def describe_texts(keyed: DataFrame, words: Words) -> DataFrame:
+def describe_texts(keyed: DataFrame, words: Broadcast[Words]) -> DataFrame:
     """Adds ``n_tokens``, what numbered words give to ``n_known`` and ``base``, and the ``other`` words."""
-    shared = keyed.sparkSession.sparkContext.broadcast(words)
-
     def run(texts: pa.Array) -> list[pa.Array]:
-        own = shared.value
+        own = words.value
         logs = np.append(np.log10(own.counts + 1.0), 0.0)
         sizes, known, base, other = [], [], [], []
         for _, hashes, at in tokens(texts):
@@ -367,14 +368,15 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
     counted = saved(count_words(texts), "word-counts")
     words = number_words(counted)
-    table = count_pairs(texts, words, buckets)
-    contexts = weigh_contexts(table, words)
+    shared = spark.sparkContext.broadcast(words)
+    table = count_pairs(texts, shared, buckets)
+    contexts = spark.sparkContext.broadcast(weigh_contexts(table, shared))
 
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    rows = describe_texts(keyed, words).withColumn("row", F.monotonically_increasing_id())
+    rows = describe_texts(keyed, shared).withColumn("row", F.monotonically_increasing_id())
     rows = saved(rows, "text-tokens")
-    pairs = score_pairs(keyed, table, words, contexts, buckets)
+    pairs = score_pairs(keyed, table, shared, contexts, buckets)
     unit = float(np.log10(words.total + words.distinct + 1.0))
     zero = F.lit(0)
     return rows.join(pairs, "key").join(_other_words(rows, counted, words), "row", "left").select(
