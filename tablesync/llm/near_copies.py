@@ -12,6 +12,10 @@
 4. Candidates are verified on the whole multisets. The likeliest candidate of each text comes first;
    after that only candidates between different groups remain, joined by new ones whose leaders come
    from the middle of these groups, and all of them are verified.
+5. Leaders miss pairs where many texts share a template, so the pairs that are still in different groups
+   are found exactly. All texts order their shingles alike, widespread ones last. Two similar texts then
+   share one of their first shingles, as too few others would be left. Texts of different groups that do
+   are verified. Only how fast this is depends on the order, so a sample of texts is enough to learn it.
 """
 
 from __future__ import annotations
@@ -34,6 +38,13 @@ COMPONENTS = 80
 BAND = 4
 #: Lengths of similar texts differ by a factor of 1.25 at most: the same class of length or the next.
 CLASS_REACH = 2
+#: Similar texts have at least this share of the sum of their lengths in common.
+COMMON_FROM = SIMILAR_FROM / (1 + SIMILAR_FROM)
+#: Texts that tell which shingles are widespread, and the number of shingles kept of them.
+SAMPLED_TEXTS = 10_000
+WIDESPREAD = 500_000
+#: Keeps rounding errors from shortening what is compared.
+_SLACK = 1e-6
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,8 +108,48 @@ def _digests(shingles, counts, row, rows: int) -> np.ndarray:
     return mix(out).view(np.int64)
 
 
-def _describe(texts: pa.Array) -> list[pa.Array]:
-    nodes, lengths, bands = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+def _occurrences(shingles, counts) -> np.ndarray:
+    """A value for each occurrence: the k-th one in a text only equals the k-th one in another."""
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(shingles, counts) + copy.astype(np.uint64) * _GOLDEN)
+
+
+def _widespread(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences that several texts of a sample share, in order, and a rank from 1 to 63 of each."""
+    share = int(min(SAMPLED_TEXTS / max(texts.count(), 1), 1.0) * 1_000_000)
+    sample = texts.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share).select("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shingles, counts, _, _ in multisets(batch["text"]):
+                values, n = np.unique(_occurrences(shingles, counts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["value", "n"])
+
+    counted = sample.mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    top = counted.filter("n > 1").orderBy(F.desc("n"), "value").limit(WIDESPREAD).toArrow()
+    values, n = top["value"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(values)
+    return values[order], np.minimum(4 * np.log2(n[order]), 63).astype(np.uint64)
+
+
+def _first_shingles(shingles, counts, row, rows: int, widespread: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """Per row its first occurrences in the common order; any similar text shares one of them."""
+    values, row = _occurrences(shingles, counts), np.repeat(row, counts)
+    known, ranks = widespread
+    rank = np.zeros(len(values), np.uint64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        rank = np.where(known[at] == values, ranks[at], rank)
+    keys = (rank << np.uint64(58)) | (values >> np.uint64(6))
+    keys = keys[np.lexsort((keys, row))]
+    lengths = np.bincount(row, minlength=rows)
+    ends = np.cumsum(lengths)
+    wanted = np.minimum(np.floor((1 - SIMILAR_FROM) * lengths + _SLACK).astype(np.int64) + 1, lengths)
+    return [keys[end - n : end - n + m].view(np.int64) for end, n, m in zip(ends, lengths, wanted, strict=True)]
+
+
+def _describe(texts: pa.Array, widespread: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
+    nodes, lengths, bands, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
     for shingles, counts, row, rows in multisets(texts):
         nodes.append(_digests(shingles, counts, row, rows))
         lengths.append(np.bincount(row, counts, rows).astype(np.int64))
@@ -107,10 +158,12 @@ def _describe(texts: pa.Array) -> list[pa.Array]:
         for i in range(BAND):
             key = mix(key * _GOLDEN + values[:, :, i])
         bands.extend(key.view(np.int64))
+        firsts.extend(_first_shingles(shingles, counts, row, rows, widespread))
     return [
         pa.array(np.concatenate(nodes)),
         pa.array(np.concatenate(lengths)),
         pa.array(bands, pa.list_(pa.int64())),
+        pa.array(firsts, pa.list_(pa.int64())),
     ]
 
 
@@ -198,6 +251,40 @@ def _apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
+def _remaining(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """(``a``, ``b``, ``shared``): all pairs of texts in different groups that can still be similar."""
+    known = broadcast_if_small(saved(groups, "near-groups"), 1_000_000)
+    texts = rows.filter("length > 0").select("node", "length", "firsts").join(known, "node", "left")
+    firsts = texts.select(
+        "node", "length", F.coalesce("root", "node").alias("root"), F.posexplode("firsts").alias("place", "shingle")
+    )
+    # A shingle of one group only, however large, ends here: its rows are combined before the shuffle.
+    across = firsts.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    across = broadcast_if_small(saved(across.filter("low < high").select("shingle"), "near-shingles"), 1_000_000)
+    firsts = saved(firsts.join(across, "shingle", "left_semi").distinct(), "near-firsts")
+
+    a, b = (firsts.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in firsts.columns if c != "shingle"]) for x in ("a", "b"))
+    # The shorter text of a pair needs fewer shingles; with equal lengths both do.
+    a = a.filter(F.col("place_a") <= (1 - 2 * COMMON_FROM) * F.col("length_a") + _SLACK)
+    least = COMMON_FROM * (F.col("length_a") + F.col("length_b")) - _SLACK
+    pairs = a.join(b, "shingle").filter(
+        (F.struct("length_a", "node_a") < F.struct("length_b", "node_b"))
+        & (F.col("root_a") != F.col("root_b"))
+        & (F.col("length_a") >= SIMILAR_FROM * F.col("length_b") - _SLACK)
+        # What follows the first common shingle bounds how many they share.
+        & (F.col("length_a") - F.col("place_a") >= least)
+        & (F.col("length_b") - F.col("place_b") >= least)
+    )
+    pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+    return saved(pairs.groupBy("a", "b").agg(F.count("*").alias("shared")), "near-remaining")
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """The candidate pair of each ``node`` that shares most."""
+    best = candidates.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
+
+
 def _packed(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """(``node``, ``prints``) of the given nodes, from the texts that stand for them."""
     wanted = nodes.select(F.col("first.doc_id").alias("its_id"), F.col("first.text_key").alias("its_key"))
@@ -221,10 +308,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     share one decision. A null text counts as empty.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    widespread = docs.sparkSession.sparkContext.broadcast(_widespread(texts))
     rows = saved(
         with_columns_of_text(
-            texts.withColumn("text_key", _text_key()), _describe, "node long, length long, bands array<long>",
-            keep_text=False,
+            texts.withColumn("text_key", _text_key()), lambda batch: _describe(batch, widespread.value),
+            "node long, length long, bands array<long>, firsts array<long>", keep_text=False,
         ),
         "near-signatures",
     )
@@ -237,11 +325,19 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     packed = _packed(texts, nodes.join(buckets.select("node").distinct(), "node", "left_semi"))
 
     candidates = saved(_candidates(buckets), "near-candidates")
-    likeliest = candidates.groupBy("node").agg(F.max_by(F.struct("a", "b"), F.struct("shared", "a", "b")).alias("pair"))
-    links = saved(_verified(likeliest.select("pair.a", "pair.b").distinct(), packed), "near-links")
+    links = saved(_verified(_likeliest(candidates), packed), "near-links")
     groups = components(links)
     rest = candidates.union(_candidates(buckets, links))
-    groups = components(links.union(_verified(_apart(rest, groups), packed)))
+    links = saved(links.union(_verified(_apart(rest, groups), packed)), "near-links")
+    groups = components(links)
+
+    remaining = _remaining(rows, groups)
+    if not remaining.isEmpty():
+        ends = remaining.select("a", "b", "shared", F.explode(F.array("a", "b")).alias("node"))
+        packed = _packed(texts, nodes.join(ends.select("node").distinct(), "node", "left_semi"))
+        links = saved(links.union(_verified(_likeliest(ends), packed)), "near-links")
+        groups = components(links)
+        groups = components(links.union(_verified(_apart(remaining, groups), packed)))
 
     members = nodes.join(groups, "node", "left").select(
         "node", "first", "n", F.coalesce("root", "node").alias("root")

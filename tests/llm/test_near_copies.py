@@ -107,6 +107,26 @@ def test_groups_match_all_pairs(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == set(found)
 
 
+def test_letters_of_one_template(spark):
+    """Made-up letters that share a template just below the threshold; some pairs are a little closer."""
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(354)]
+    letters = []
+    for i in range(500):
+        own = [f"own{i}x{j}" for j in range(46)]
+        letters.append(template + own)
+        if i < 150:
+            letters.append(template + own[:9] + [f"pair{i}x{j}" for j in range(37)])
+    rng.shuffle(letters)
+    texts = [" ".join(x) for x in letters]
+    first = Counter(x[354] for x in letters)
+    a, b = (shingle_counts(" ".join(x)) for x in (template + ["a"] * 46, template + ["b"] * 46))
+    assert 0.75 < weighted_jaccard(a, b) < 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_copies.group_near_copies(docs).collect()
+    assert {r.doc_id: r.class_size for r in got} == {i: first[x[354]] for i, x in enumerate(letters)}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies.drop_near_copies(docs).count() == 0
