@@ -1,6 +1,6 @@
 """The main text of web pages: structure first, then the lines a page shares with its neighbour.
 
-Pages are ordered by host and URL path, so pages of one section of a site lie next to each other. A
+Pages are ordered by host, URL path and query, so pages of one section of a site lie next to each other. A
 page's blocks of text are aligned with those of the nearest page by their longest common subsequence,
 and shared blocks are deleted as part of the site's template. What a page marks as its article is exempt,
 because articles quote and repeat each other; menus, adverts and other marked parts go in any case, even
@@ -160,21 +160,21 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pages() -> Iterator[tuple]:
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("page_id", "url", "host", "place", "html")), strict=True):
-                page_id, url, host, place, page = (x.as_py() for x in row)
-                yield (page_id, url), (host, place), blocks(page)
+            for row in zip(*(batch[c] for c in ("page_id", "url", "host", "html")), strict=True):
+                page_id, url, host, page = (x.as_py() for x in row)
+                yield (page_id, url), host, blocks(page)
 
     def texts() -> Iterator[tuple]:
-        at: tuple = (None, None)
-        current = other = None  # this path's latest page, and the latest one of the path before
-        waiting: list[tuple] = []  # pages of the host's first path, until its second one comes
-        for key, where, own in pages():
-            if where != at:
-                same_host = where[0] == at[0]
+        at = None
+        current = other = None  # the latest page, and the latest one before it with another text
+        waiting: list[tuple] = []  # the host's first pages, until one with another text comes
+        for key, host, own in pages():
+            if host != at or own != current:
+                same_host = host == at
                 other = current if same_host else None
                 yield from ((k, main_text(b, own if same_host else None)) for k, b in waiting)
                 waiting = []
-            at, current = where, own
+            at, current = host, own
             if other is None:
                 waiting.append((key, own))
             else:
@@ -201,21 +201,24 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def extract(pages: DataFrame) -> DataFrame:
     """(``page_id``, ``url``, ``text``, ``n_chars``) for every page; a null page has an empty text.
 
-    Pages with the same URL path aren't compared with each other, as they hold the same article. A large
-    host spans many tasks; a page at the edge of one is compared with its other neighbour.
+    Pages with the same blocks of text aren't compared with each other, as they hold the same article. A
+    large host spans many tasks; a page at the edge of one is compared with its other neighbour.
     """
     use_small_batches(pages.sparkSession)
     url = F.coalesce("url", F.lit(""))
     rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    path = F.regexp_replace(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), r"/$|\.html?$", "")
+    place = F.concat(path, F.regexp_extract(rest, r"^[^?#]*(\?[^#]*)", 1))
     keyed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         "url",
         F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0)).alias("host"),
-        # Enough of the path to order pages; the driver holds a sample of these values.
-        F.substring(F.regexp_replace(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), r"/$|\.html?$", ""), 1, 200).alias("place"),
+        # The driver holds a sample of these values, so a hash stands for what follows a long start.
+        F.substring(place, 1, 200).alias("place"),
+        F.xxhash64(place).alias("whole_place"),
         F.coalesce("html", F.lit("")).alias("html"),
     )
-    order = ["host", "place", "page_id"]
+    order = ["host", "place", "whole_place", "page_id"]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long"
     )

@@ -55,3 +55,11 @@ def test_neighbours_share_a_template(spark):
     want += [(30, "Follow us\n" + ("long " * 50_000).strip())] * 2
     assert rows_of((r.page_id, r.text) for r in got) == rows_of(want)
     assert page_text.extract(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("url", ["https://a.org/index.php?id={}", "https://a.org/" + "long/" * 50 + "{}"])
+def test_addresses_that_differ_late(spark, url):
+    rows = [(i, url.format(i), f"<p>Site name</p><p>story {i}</p><p>Follow us</p>") for i in range(1, 6)]
+    rows.append((6, url.format(5) + "#top", rows[-1][2]))
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"story {min(i, 5)}" for i in range(1, 7)}
