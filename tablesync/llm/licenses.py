@@ -122,9 +122,11 @@ def build_rules() -> list[Rule]:
             number = f"{version} 0|{version}(?! [0-9] )" if " " not in version else version
             after = f"(?: licen[sc]e)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?(?:{number})"
             full = f"{label}-{version.replace(' ', '.')}"
+            # As in "either version 2 of the License, or (at your option) any later version".
+            granted = f"{name}{after}(?: of (?:the|this) licen[sc]e)?"
             rules.append(_rule(full, VERSIONED, keyword, name + after))
-            rules.append(_rule(f"{full}-or-later", GRANT, keyword, f"{name}{after} (?:or (?:at your option )?)?(?:any )?later(?: version)?"))
-            rules.append(_rule(f"{full}-only", GRANT, keyword, f"{name}{after} only"))
+            rules.append(_rule(f"{full}-or-later", GRANT, keyword, f"{granted} (?:or (?:at your option )?)?(?:any )?later(?: version)?"))
+            rules.append(_rule(f"{full}-only", GRANT, keyword, f"{granted} only"))
     for terms, name in CC_TERMS.items():
         short = f"cc {terms.replace('-', ' ')}"
         long = f"creative commons {name}"

@@ -30,6 +30,19 @@ def test_detections(text, labels):
     assert {r.label for _, _, r in licenses.detect(licenses.plain_words(text.encode()))} == labels
 
 
+@pytest.mark.parametrize(("terms", "label"), [
+    ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License,", "gpl-2"),
+    ("GNU Lesser General Public License as published by the\n * Free Software Foundation; either version 2.1 of the License,", "lgpl-2.1"),
+    ("GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License,", "agpl-3"),
+    ("GNU Free Documentation License, Version 1.3", "gfdl-1.3"),
+    ("LaTeX Project Public License, either version 1.3 of this license", "lppl-1.3"),
+])
+def test_standard_notices(terms, label):
+    for end, kind in ((" or (at your option) any later version.", "or-later"), (" only.", "only")):
+        found = licenses.detect(licenses.plain_words(f"under the terms of the {terms}{end}".encode()))
+        assert [(r.label, r.priority) for _, _, r in found] == [(f"{label}-{kind}", licenses.GRANT)]
+
+
 def test_suppression_matches_brute_force():
     rng = random.Random(5)
     pieces = ["gnu", "general public license", "version", "v", "2", "3", "0", "1", "or later", "mit license",
