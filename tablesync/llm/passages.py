@@ -121,7 +121,9 @@ def _questions(docs: np.ndarray, hashes: np.ndarray, last: bool) -> pa.RecordBat
     )
 
 
-def _offers(batches: Iterator[pa.RecordBatch], length: int, shorter: int | None, longer: int | None) -> Iterator[pa.RecordBatch]:
+def _offers(
+    batches: Iterator[pa.RecordBatch], length: int, shorter: int | None, longer: int | None, block: int
+) -> Iterator[pa.RecordBatch]:
     """The candidates of one level: on the first one all texts' chosen windows, then extended ones only."""
     docs, hashes, size = [], [], 0
     for batch in batches:
@@ -134,7 +136,7 @@ def _offers(batches: Iterator[pa.RecordBatch], length: int, shorter: int | None,
             docs.append(batch["doc"].to_numpy()[first + texts.row[marks]])
             hashes.append(own[marks])
             size += len(marks)
-            if size >= BLOCK_WINDOWS:
+            if size >= block:
                 yield _questions(np.concatenate(docs), np.concatenate(hashes), longer is None)
                 docs, hashes, size = [], [], 0
     if size:
@@ -149,19 +151,19 @@ def _by_document(questions: DataFrame, last: bool) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_set(F.coalesce("window", "place")).alias("repeated"))
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, block: int = BLOCK_WINDOWS) -> DataFrame:
     """(``doc``, ``repeated``): for each document the hashes of its windows that an earlier one has too.
 
-    ``texts`` has ``text`` and the whole number ``doc``, both without nulls.
+    ``texts`` has ``text`` and the whole number ``doc``, both without nulls. Every level reads all its
+    columns, as does the caller afterwards, so that Spark shuffles the texts once for all of them.
     """
     steps, found = levels(length), None
     for i, step in enumerate(steps):
         shorter = steps[i - 1] if i else None
         longer = steps[i + 1] if i + 1 < len(steps) else None
-        offering = texts.join(found, "doc") if i else texts
-        columns = ["doc", "text", "repeated"] if i else ["doc", "text"]
-        questions = offering.select(*columns).mapInArrow(
-            lambda batches, how=(step, shorter, longer): _offers(batches, *how), "place long, window long, doc long"
+        offering = texts.join(found, "doc") if i else texts.select("doc", "text")
+        questions = offering.mapInArrow(
+            lambda batches, how=(step, shorter, longer, block): _offers(batches, *how), "place long, window long, doc long"
         )
         found = _by_document(questions, longer is None)
     return found
@@ -194,7 +196,7 @@ def _without_passages(batches: Iterator[pa.RecordBatch], length: int, names: lis
         yield pa.RecordBatch.from_arrays([made[n] if n in made else batch[n] for n in names], names=names)
 
 
-def delete_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
+def delete_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, block: int = BLOCK_WINDOWS) -> DataFrame:
     """``doc_id``, ``text``, ``n_words``, ``n_removed``: the texts without passages that earlier documents have.
 
     Earlier means a smaller ``doc_id``, a whole number; a null one counts as the largest. The words that stay
@@ -206,8 +208,8 @@ def delete_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    marked = texts.join(repeated_windows(texts, length), "doc", "left").select(
-        "doc_id", "text", F.coalesce("repeated", F.array().cast("array<bigint>")).alias("repeated")
+    marked = texts.join(repeated_windows(texts, length, block), "doc", "left").withColumn(
+        "repeated", F.coalesce("repeated", F.array().cast("array<bigint>"))
     )
     names = ["doc_id", "text", "n_words", "n_removed"]
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -41,13 +41,12 @@ def test_matches_the_definition(spark, length):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == by_definition(docs, length)
 
 
-def test_common_passage_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(passages, "BLOCK_WINDOWS", 500)
+def test_common_passage_and_odd_rows(spark):
     passage = " ".join(f"p{i}" for i in range(70))
     docs = [(i, f"Own {i} {passage} end {i}", "x") for i in range(10, 400)]
     docs += [(400, None, "x"), (401, "", None), (None, passage, "x"), (1, "a\x00b " * 20_000, "x"), (403, "a\x00b " * 20, "x")]
     docs += [(404, passage.upper(), "x"), docs[0], (405, " ".join(passage.split()), "x")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, n_words string").repartition(7)
-    got = passages.delete_repeated_passages(frame).collect()
+    got = passages.delete_repeated_passages(frame, block=500).collect()
     assert sorted((tuple(r) for r in got), key=repr) == by_definition([d[:2] for d in docs], 13)
     assert passages.delete_repeated_passages(frame.limit(0)).count() == 0
