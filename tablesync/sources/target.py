@@ -109,8 +109,9 @@ def create_tables(spark: SparkSession, ddl_rows: list[tuple[str, str, str]], roo
     list is bounded by the number of selected tables, not by their data.
     """
     created = []
-    for schema, table, ddl in ddl_rows:
+    for schema in sorted({schema for schema, _, _ in ddl_rows}):
         create_database(spark, schema, f"{root}/{schema}")
+    for schema, table, ddl in ddl_rows:
         if spark.catalog.tableExists(f"`{schema.replace('`', '``')}`.`{table.replace('`', '``')}`"):
             continue
         spark.sql(f"{ddl} LOCATION '{root}/{schema}/{table}'")
