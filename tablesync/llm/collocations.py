@@ -2,10 +2,10 @@
 
 The corpus is cut into blocks. Each block has an index of its word ids that counts all phrases in it, and
 the counts are summed over the blocks. Most phrases are rare, so they are left out early: a frequent phrase
-has only frequent words, and only frequent pairs. Frequent words are counted first, then pairs of them, then
-longer phrases made of frequent pairs.
+has only frequent parts. Frequent words are counted first, then pairs of them, then phrases of three words made
+of frequent pairs, and at last longer ones made of these.
 
-Blocks learn what is frequent from a bit table of a fixed size. A word may share its bit with a frequent one;
+Blocks learn what is frequent from a bit table of a fixed size. A phrase may share its bit with a frequent one;
 then it is counted for nothing. What is frequent always has its bit, so no phrase is lost at any size.
 
 Every language is counted on its own. A word is known by a 64-bit hash of itself and its language.
@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.frames import documents, saved, use_small_batches
@@ -31,9 +33,9 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Phrases returned for each language.
 MOST_PHRASES = 2000
-#: Words of a block.
-BLOCK_WORDS = 4_000_000
-#: Bits of the table of frequent words or pairs, 8 MB.
+#: Words of a block, and different words that a task counts before it hands them on.
+BLOCK_WORDS = 2_000_000
+#: Bits of the table of frequent phrases, 8 MB.
 FILTER_BITS = 1 << 26
 #: The language of texts without one.
 NO_LANGUAGE = "und"
@@ -66,28 +68,34 @@ def _words(batch: pa.RecordBatch):
         yield low, starts, ends, rows + first, mix(span_hashes(low, starts, ends) ^ seeds[rows + first]), joined
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.Table] = []
+def _counted_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The words of a task with their counts, handed on whenever ``most`` different ones have come together."""
+    known, counted, named = np.zeros(0, np.uint64), [], []
 
-    def merged() -> pa.Table:
-        together = pa.concat_tables(held).group_by(["key", "lang", "word"]).aggregate([("n", "sum")])
-        return together.rename_columns(["key", "lang", "word", "n"]).combine_chunks()
+    def summed() -> Iterator[pa.RecordBatch]:
+        keys, numbers = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+        totals = np.bincount(numbers, weights=np.concatenate([n for _, n in counted])).astype(np.int64)
+        names = pa.concat_tables(named)
+        own = np.searchsorted(keys, names["key"].to_numpy().view(np.uint64))
+        yield from names.append_column("n", pa.array(totals[own])).to_batches()
 
     for batch in batches:
         for low, starts, ends, rows, keys, _ in _words(batch):
             keys, sample, counts = np.unique(keys, return_index=True, return_counts=True)
+            counted.append((keys, counts))
+            new = ~np.isin(keys, known)
+            known = np.sort(np.concatenate([known, keys[new]]))
             data = low.tobytes().replace(b"\xff", b"\0")
-            spans = zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)
-            held.append(pa.table({
-                "key": keys.view(np.int64), "lang": batch["lang"].take(pa.array(rows[sample])),
-                "word": pa.array([data[b:e].decode("utf-8") for b, e in spans], pa.string()), "n": counts,
+            spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)
+            named.append(pa.table({
+                "key": keys[new].view(np.int64), "lang": batch["lang"].take(pa.array(rows[sample[new]])),
+                "word": pa.array([data[b:e].decode("utf-8") for b, e in spans], pa.string()),
             }))
-            if sum(map(len, held)) > BLOCK_WORDS // 4:
-                held = [merged()]
-                if len(held[0]) > BLOCK_WORDS // 8:
-                    yield from held.pop().to_batches()
-    if held:
-        yield from merged().to_batches()
+            if len(known) >= most:
+                yield from summed()
+                known, counted, named = np.zeros(0, np.uint64), [], []
+    if counted:
+        yield from summed()
 
 
 def _has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -95,12 +103,21 @@ def _has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first ^ (second >> np.uint64(1))
+def phrase_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """One value for the phrase of ``length`` words from each word on; ``phrase_key`` makes the same ones."""
+    out = words.copy()
+    for i in range(1, length):
+        out[:-i] ^= words[i:] >> np.uint64(i)
+    return out
+
+
+def phrase_key(length: int) -> Column:
+    return reduce(Column.bitwiseXOR, [F.shiftrightunsigned(F.col("words")[i], i) for i in range(length)])
 
 
-def _bit_table(keys: DataFrame, size: int) -> np.ndarray:
-    """The bits of all values of ``key``. It comes to the driver, but its size is fixed."""
+def _bit_table(phrases: DataFrame, length: int, size: int) -> np.ndarray:
+    """The bits of all phrases of ``length`` words. The table comes to the driver, but its size is fixed."""
+    keys = phrases.filter(F.size("words") == length).select(phrase_key(length).alias("key"))
     slot = F.col("key").bitwiseAND(F.lit(size - 1))
     parts = keys.select(F.shiftright(slot, 6).alias("part"), F.expr("shiftleft(1L, int(key & 63L))").alias("bit"))
     table = parts.groupBy("part").agg(F.bit_or("bit").alias("bits")).toArrow()
@@ -109,20 +126,37 @@ def _bit_table(keys: DataFrame, size: int) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def block_phrases(keys: np.ndarray, joined: np.ndarray, shortest: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of a block with their counts; ``joined`` says which words the next one may follow in a phrase."""
-    linked = joined | np.append(False, joined[:-1])[: len(joined)]
-    keys, joined = keys[linked], joined[linked]
-    if not len(keys):
+def runs_of_frequent(frequent: np.ndarray, joined: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of the words that longer phrases can have, run by run, with -1 between the runs.
+
+    ``frequent`` says whether the phrase of ``length`` words from each word on is frequent. In a run, all are.
+    """
+    onward = frequent & np.append(frequent[1:], False) & joined
+    begins = np.flatnonzero(onward & ~np.append(False, onward[:-1]))
+    sizes = np.flatnonzero(onward & ~np.append(onward[1:], False)) - begins + 1 + length
+    ends = np.cumsum(sizes + 1)
+    words = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - (ends - sizes - 1), sizes + 1)
+    words[ends - 1] = -1
+    return words
+
+
+def block_phrases(
+    keys: np.ndarray, joined: np.ndarray, bits: np.ndarray, shortest: int, longest: int
+) -> Iterator[pa.RecordBatch]:
+    """The phrases of a block whose parts of one word less than ``shortest`` are in ``bits``, with their counts."""
+    length = shortest - 1
+    frequent = _has_bit(bits, phrase_keys(keys, length))
+    for i in range(length - 1):
+        frequent[: len(joined) - i] &= joined[i:]
+    words = runs_of_frequent(frequent, joined, length)
+    if not len(words):
         return
-    known, ids = np.unique(keys, return_inverse=True)
-    gaps = np.cumsum(np.append(0, ~joined[:-1]))
-    sequence = np.zeros(len(keys) + int(gaps[-1]), dtype=np.int64)
-    sequence[np.arange(len(keys)) + gaps] = ids + 1
-    for words, counts in PhraseIndex(sequence, longest).phrases():
-        if words.shape[1] >= shortest and len(words):
-            columns = [known[words[:, i] - 1].view(np.int64) for i in range(words.shape[1])]
-            columns += [np.zeros(len(words), np.int64)] * (longest - len(columns))
+    ids, known = pd.factorize(keys[words])
+    sequence = np.where(words < 0, 0, ids + 1)
+    for found, counts in PhraseIndex(sequence, longest).phrases():
+        if found.shape[1] >= shortest and len(found):
+            columns = [known[found[:, i] - 1].view(np.int64) for i in range(found.shape[1])]
+            columns += [np.zeros(len(found), np.int64)] * (longest - len(columns))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, counts]], names=[*_names(longest), "n"])
 
 
@@ -131,38 +165,34 @@ def _names(longest: int) -> list[str]:
 
 
 def _phrases_of_blocks(
-    batches: Iterator[pa.RecordBatch], shortest: int, longest: int, word_bits: np.ndarray, pair_bits: np.ndarray | None, block: int
+    batches: Iterator[pa.RecordBatch], shortest: int, longest: int, bits: np.ndarray, block: int
 ) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for *_, keys, joined in _words(batch):
-            frequent = _has_bit(word_bits, keys)
-            following = np.append(frequent[1:], False)[: len(keys)]
-            joined = joined & frequent & following
-            if pair_bits is not None:
-                joined[:-1] &= _has_bit(pair_bits, pair_keys(keys[:-1], keys[1:]))
             held.append((keys, joined))
             size += len(keys)
             if size >= block:
-                yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), shortest, longest)
+                yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, shortest, longest)
                 held, size = [], 0
     if held:
-        yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), shortest, longest)
+        yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, shortest, longest)
 
 
 def _frequent_phrases(
-    texts: DataFrame, shortest: int, longest: int, least: int, block: int, word_bits: np.ndarray, pair_bits: np.ndarray | None = None
+    texts: DataFrame, parts: np.ndarray, shortest: int, longest: int, least: int, block: int
 ) -> DataFrame:
-    """(``words``, ``a``): the phrases of ``shortest`` to ``longest`` words that occur often enough, with counts."""
-    context = texts.sparkSession.sparkContext
-    filters = context.broadcast((word_bits, pair_bits))
-    names = _names(longest)
+    """(``words``, ``a``): the phrases of ``shortest`` to ``longest`` words that occur often enough, with counts.
+
+    ``parts`` has the bits of all frequent phrases of one word less than ``shortest``.
+    """
+    bits, names = texts.sparkSession.sparkContext.broadcast(parts), _names(longest)
     counted = texts.mapInArrow(
-        lambda batches: _phrases_of_blocks(batches, shortest, longest, *filters.value, block),
+        lambda batches: _phrases_of_blocks(batches, shortest, longest, bits.value, block),
         ", ".join(f"{n} long" for n in [*names, "n"]),
     )
     summed = counted.groupBy(*names).agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    return summed.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "a")
+    return saved(summed.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "a"), "phrase-counts")
 
 
 def collocations(
@@ -178,17 +208,16 @@ def collocations(
     texts = docs.select(
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
     )
-    words = texts.mapInArrow(_counted_words, "key long, lang string, word string, n long")
+    words = texts.mapInArrow(lambda batches: _counted_words(batches, block), "key long, lang string, word string, n long")
     words = saved(words.groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.filter(F.col("n") >= least)
-    word_bits = _bit_table(frequent, filter_bits)
-    pairs = saved(_frequent_phrases(texts, 2, 2, least, block, word_bits), "pair-counts")
-    phrases = pairs
-    if longest > 2:
-        pair_key = F.col("words")[0].bitwiseXOR(F.shiftrightunsigned(F.col("words")[1], 1))
-        pair_bits = _bit_table(pairs.select(pair_key.alias("key")), filter_bits)
-        phrases = pairs.union(saved(_frequent_phrases(texts, 3, longest, least, block, word_bits, pair_bits), "phrase-counts"))
+    shorter, phrases = frequent.select(F.array("key").alias("words")), None
+    for shortest, last in ((2, 2), (3, 3), (4, longest)):
+        if shortest <= longest:
+            parts = _bit_table(shorter, shortest - 1, filter_bits)
+            shorter = _frequent_phrases(texts, parts, shortest, last, least, block)
+            phrases = phrases.union(shorter) if phrases else shorter
     return rank_phrases(phrases, frequent, totals, most)
 
 

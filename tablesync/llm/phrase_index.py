@@ -13,6 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 
 
+def order_of(values: np.ndarray) -> np.ndarray:
+    """The places of ``values`` in sorted order, equal ones as they come.
+
+    Values that leave room for it are sorted together with their places, several times as fast.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
+
+
 class PhraseIndex:
     """An index of ``sequence``, word ids from 1 up, in which 0 separates what no phrase may span.
 
@@ -23,14 +34,18 @@ class PhraseIndex:
         self.sequence = np.append(sequence, 0).astype(np.int64)
         self.depth = depth
         ranks, known = self.sequence, 1
-        while known < depth:
+        while True:
             following = np.append(ranks[known:], np.zeros(min(known, len(ranks)), np.int64))
-            _, ranks = np.unique(ranks * (ranks.max() + 1) + following, return_inverse=True)
+            ranks = ranks * (ranks.max() + 1) + following
             known *= 2
-        self.suffixes = np.argsort(ranks, kind="stable")
+            self.suffixes = order_of(ranks)
+            if known >= depth:
+                break
+            ordered = ranks[self.suffixes]
+            ranks[self.suffixes] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
         self.before = self.sequence[self.suffixes - 1]
         #: The row from which each row comes by one word to the left.
-        self.origins = np.argsort(self.before, kind="stable")
+        self.origins = order_of(self.before)
 
     def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(words, counts) of all phrases of one word, then of two, and so on up to the depth."""
