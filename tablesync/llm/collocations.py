@@ -3,7 +3,7 @@
 The corpus is cut into blocks. Each block has an index of its word ids that counts all phrases in it, and
 the counts are summed over the blocks. Most phrases are rare, so they are left out early: a frequent phrase
 has only frequent parts. Frequent words are counted first, then pairs of them, then phrases of three words made
-of frequent pairs, and at last longer ones made of these.
+of frequent pairs, and so on.
 
 Blocks learn what is frequent from a bit table of a fixed size. A phrase may share its bit with a frequent one;
 then it is counted for nothing. What is frequent always has its bit, so no phrase is lost at any size.
@@ -117,7 +117,7 @@ def phrase_key(length: int) -> Column:
 
 def _bit_table(phrases: DataFrame, length: int, size: int) -> np.ndarray:
     """The bits of all phrases of ``length`` words. The table comes to the driver, but its size is fixed."""
-    keys = phrases.filter(F.size("words") == length).select(phrase_key(length).alias("key"))
+    keys = phrases.select(phrase_key(length).alias("key"))
     slot = F.col("key").bitwiseAND(F.lit(size - 1))
     parts = keys.select(F.shiftright(slot, 6).alias("part"), F.expr("shiftleft(1L, int(key & 63L))").alias("bit"))
     table = parts.groupBy("part").agg(F.bit_or("bit").alias("bits")).toArrow()
@@ -140,32 +140,27 @@ def runs_of_frequent(frequent: np.ndarray, joined: np.ndarray, length: int) -> n
     return words
 
 
-def block_phrases(
-    keys: np.ndarray, joined: np.ndarray, bits: np.ndarray, shortest: int, longest: int
-) -> Iterator[pa.RecordBatch]:
-    """The phrases of a block whose parts of one word less than ``shortest`` are in ``bits``, with their counts."""
-    length = shortest - 1
-    frequent = _has_bit(bits, phrase_keys(keys, length))
-    for i in range(length - 1):
+def block_phrases(keys: np.ndarray, joined: np.ndarray, bits: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """A block's phrases of ``length`` words whose parts of one word less are in ``bits``, with their counts."""
+    frequent = _has_bit(bits, phrase_keys(keys, length - 1))
+    for i in range(length - 2):
         frequent[: len(joined) - i] &= joined[i:]
-    words = runs_of_frequent(frequent, joined, length)
+    words = runs_of_frequent(frequent, joined, length - 1)
     if not len(words):
         return
     ids, known = pd.factorize(keys[words])
-    sequence = np.where(words < 0, 0, ids + 1)
-    for found, counts in PhraseIndex(sequence, longest).phrases():
-        if found.shape[1] >= shortest and len(found):
-            columns = [known[found[:, i] - 1].view(np.int64) for i in range(found.shape[1])]
-            columns += [np.zeros(len(found), np.int64)] * (longest - len(columns))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, counts]], names=[*_names(longest), "n"])
+    for found, counts in PhraseIndex(np.where(words < 0, 0, ids + 1), length).phrases():
+        if found.shape[1] == length:
+            columns = [known[found[:, i] - 1].view(np.int64) for i in range(length)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, counts]], names=[*_names(length), "n"])
 
 
-def _names(longest: int) -> list[str]:
-    return [f"w{i}" for i in range(longest)]
+def _names(length: int) -> list[str]:
+    return [f"w{i}" for i in range(length)]
 
 
 def _phrases_of_blocks(
-    batches: Iterator[pa.RecordBatch], shortest: int, longest: int, bits: np.ndarray, block: int
+    batches: Iterator[pa.RecordBatch], bits: np.ndarray, length: int, block: int
 ) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
@@ -173,26 +168,23 @@ def _phrases_of_blocks(
             held.append((keys, joined))
             size += len(keys)
             if size >= block:
-                yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, shortest, longest)
+                yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, length)
                 held, size = [], 0
     if held:
-        yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, shortest, longest)
+        yield from block_phrases(*map(np.concatenate, zip(*held, strict=True)), bits, length)
 
 
-def _frequent_phrases(
-    texts: DataFrame, parts: np.ndarray, shortest: int, longest: int, least: int, block: int
-) -> DataFrame:
-    """(``words``, ``a``): the phrases of ``shortest`` to ``longest`` words that occur often enough, with counts.
+def _frequent_phrases(texts: DataFrame, parts: np.ndarray, length: int, least: int, block: int) -> DataFrame:
+    """(``words``, ``a``): the phrases of ``length`` words that occur at least ``least`` times, with their counts.
 
-    ``parts`` has the bits of all frequent phrases of one word less than ``shortest``.
+    ``parts`` has the bits of all frequent phrases of one word less.
     """
-    bits, names = texts.sparkSession.sparkContext.broadcast(parts), _names(longest)
+    bits, names = texts.sparkSession.sparkContext.broadcast(parts), _names(length)
     counted = texts.mapInArrow(
-        lambda batches: _phrases_of_blocks(batches, shortest, longest, bits.value, block),
-        ", ".join(f"{n} long" for n in [*names, "n"]),
+        lambda batches: _phrases_of_blocks(batches, bits.value, length, block), ", ".join(f"{n} long" for n in [*names, "n"])
     )
     summed = counted.groupBy(*names).agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    return saved(summed.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "a"), "phrase-counts")
+    return saved(summed.select(F.array(*names).alias("words"), "a"), "phrase-counts")
 
 
 def collocations(
@@ -212,12 +204,11 @@ def collocations(
     words = saved(words.groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.filter(F.col("n") >= least)
-    shorter, phrases = frequent.select(F.array("key").alias("words")), None
-    for shortest, last in ((2, 2), (3, 3), (4, longest)):
-        if shortest <= longest:
-            parts = _bit_table(shorter, shortest - 1, filter_bits)
-            shorter = _frequent_phrases(texts, parts, shortest, last, least, block)
-            phrases = phrases.union(shorter) if phrases else shorter
+    levels = [frequent.select(F.array("key").alias("words"), F.col("n").alias("a"))]
+    for length in range(2, longest + 1):
+        parts = _bit_table(levels[-1], length - 1, filter_bits)
+        levels.append(_frequent_phrases(texts, parts, length, least, block))
+    phrases = reduce(DataFrame.union, levels[1:])
     return rank_phrases(phrases, frequent, totals, most)
 
 
