@@ -52,7 +52,7 @@ VERSIONED_NAMES = [
     ("agpl", "agpl", "(?:gnu )?agpl", ["1", "3"]),
     ("gfdl", "free documentation", "(?:gnu )?free documentation licen[sc]e", ["1 1", "1 2", "1 3"]),
     ("gfdl", "gfdl", "(?:gnu )?gfdl", ["1 1", "1 2", "1 3"]),
-    ("apache", "apache", "apache(?: software)?(?: licen[sc]e)?", ["1", "1 1", "2"]),
+    ("apache", "apache", "apache(?: software)? licen[sc]e", ["1", "1 1", "2"]),
     ("mpl", "mozilla", "mozilla public licen[sc]e", ["1", "1 1", "2"]),
     ("mpl", "mpl", "mpl", ["1", "1 1", "2"]),
     ("epl", "eclipse", "eclipse public licen[sc]e", ["1", "2"]),
@@ -92,6 +92,8 @@ OTHER_NAMES = [
     ("ms-rl", NAMED, "microsoft reciprocal", "microsoft reciprocal licen[sc]e"),
     ("cc0", VERSIONED, "cc0", "(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
     ("public-domain", NAMED, "public domain", "(?:in|into|to) the public domain"),
+    # The bare name is also a web server's, so it needs the full version or the word.
+    ("apache-2", VERSIONED, "apache", "apache (?:2 0|(?:version |v ?)?2(?: 0)? licen[sc]e)"),
     ("apache-2", GRANT, "apache", "licensed under the apache license version 2 0"),
     ("all-rights-reserved", NAMED, "all rights reserved", "all rights reserved"),
 ]
@@ -120,7 +122,7 @@ def build_rules() -> list[Rule]:
         for version in versions:
             # "2" is also written "2 0"; it must not match the start of "2 1".
             number = f"{version} 0|{version}(?! [0-9] )" if " " not in version else version
-            after = f"(?: licen[sc]e)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?(?:{number})"
+            after = f"(?: licen[sc]e)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?(?:{number})"
             full = f"{label}-{version.replace(' ', '.')}"
             # As in "either version 2 of the License, or (at your option) any later version".
             granted = f"{name}{after}(?: of (?:the|this) licen[sc]e)?"

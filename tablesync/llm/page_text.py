@@ -51,6 +51,10 @@ ASIDE_HINTS = set(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN = {"article", "main"}
+#: Words in a name that make it tell how a page is laid out, as in "has-comments" or "with-sidebar".
+LAYOUT_HINTS = set("has with without no is hide show hidden open closed enabled disabled layout".split())
+#: What only the article has: a part with this inside is a frame around it, whatever its name.
+_ARTICLE_INSIDE = re.compile(r"<(?:main|h1|article(?![^>]*comment))\b", re.IGNORECASE)
 #: An open element of these kinds ends where the next block begins, even without its end tag.
 _UNCLOSED = {"p", "li", "dt", "dd", "option", "tr"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -62,21 +66,25 @@ class Block:
     main: bool
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in ASIDES or (tag == "header" and not in_main):
-        return True
-    if tag in MAIN or tag in ("html", "body") or not attributes:
-        return False
-    words = re.split(r"[^a-z]+", " ".join(_HINTED.findall(attributes)).lower())
-    return not ASIDE_HINTS.isdisjoint(words)
+def _is_hinted(attributes: str) -> bool:
+    """Whether one of the element's names, taken as a whole, says that it holds none of the main text."""
+    for name in " ".join(_HINTED.findall(attributes)).lower().replace('"', " ").replace("'", " ").split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words & ASIDE_HINTS and not words & LAYOUT_HINTS:
+            return True
+    return False
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text outside marked asides, in page order, and whether the article has them."""
+def blocks(page: str, frames: frozenset[int] = frozenset()) -> list[Block]:
+    """The page's blocks of text outside marked asides, in page order, and whether the article has them.
+
+    An element named like an aside that turns out to hold the article's heading is no aside. It is added to
+    ``frames``, the places of such elements, and the page is read again.
+    """
     found: list[Block] = []
     parts: list[str] = []
     skipped, depth, main = "", 0, 0  # the aside we are in and how deep; how many articles are open
-    at = 0
+    at, hinted = 0, -1  # where the aside begins if only its name marks it
 
     def end_block() -> None:
         # References are decoded before white space is joined, as they can stand for white space.
@@ -99,6 +107,8 @@ def blocks(page: str) -> list[Block]:
             if tag == skipped:
                 depth += 1 if opens else -1
                 skipped = skipped if depth else ""
+                if not skipped and hinted >= 0 and _ARTICLE_INSIDE.search(page, hinted, at):
+                    return blocks(page, frames | {hinted})
             continue
         if tag in BLOCKS:
             end_block()
@@ -106,8 +116,13 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         if tag in MAIN:
             main = max(main + (1 if opens else -1), 0)
-        elif opens and tag not in _VOID and _is_aside(tag, mark["attributes"], main > 0):
-            skipped, depth = tag, 1
+        elif opens and (tag in ASIDES or (tag == "header" and not main)):
+            skipped, depth, hinted = tag, 1, -1
+        elif opens and tag not in _VOID and tag not in ("html", "body") and at not in frames:
+            if mark["attributes"] and _is_hinted(mark["attributes"]):
+                skipped, depth, hinted = tag, 1, at
+    if skipped and hinted >= 0 and _ARTICLE_INSIDE.search(page, hinted):
+        return blocks(page, frames | {hinted})
     if not skipped:
         parts.append(page[at:])
     end_block()

@@ -23,6 +23,11 @@ def test_hundreds_of_rules_with_their_keywords():
     ("Creative Commons Attribution-NonCommercial 4.0 International", {"cc-by-nc-4.0"}),
     ("licensed under CC BY-NC-SA 3.0!", {"cc-by-nc-sa-3.0"}),
     ("Mozilla Public License, version 2.0 and the BSD 3-Clause license", {"mpl-2", "bsd-3"}),
+    ("GPLv2", {"gpl-2"}),
+    ("GPLv3 or later, parts LGPLv2.1", {"gpl-3-or-later", "lgpl-2.1"}),
+    ("Apache-2.0, or the Apache 2 license", {"apache-2"}),
+    ("Apache License, Version 2.0", {"apache-2"}),
+    ("the Apache helicopter landed; see /etc/apache2/conf and Apache 2.4", set()),
     ("submit licenses to apaches", set()),
     ("", set()),
 ])
@@ -78,3 +83,8 @@ def test_odd_rows(spark, tmp_path):
     assert (got[8].n_base, got[8].first_word, got[8].last_word, got[8].labels) == (2, 0, 4, "mit")
     assert (got[27000].n_base, got[27000].last_word) == (9000, 26997)
     assert got[2].n_base == 0
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert licenses.license_statements(spark, str(tmp_path)).count() == 0

@@ -17,6 +17,13 @@ from tablesync.llm import page_text
     ("<article><p>cut</p><p cla", "cut"),
     ("<article><ul><li>a<li class=share>s<li>b</ul><table><tr><td>1<td>2<tr><td>3</table>", "a\nb\n1 2\n3"),
     ("<form><input name=q>find</form><p>no article</p><p>no article</p>", "no article\nno article"),
+    ("<article><div class='entry-content has-comments'><p>The story.</p></div></article>", "The story."),
+    ("<main><div class='with-sidebar'><p>The story.</p><div class='sidebar'>links</div></div></main>", "The story."),
+    ("<body class='sidebar'><div class='page sidebar-right comments-open'><article>Text</article></div>", "Text"),
+    ("<div id=widget><h1>Title</h1><p>Text</p><div class=comment-list><p>a reader</p></div></div><p>after", "Title\nText\nafter"),
+    ("<article>Text<div class=comments><article class='comment-body'>a reader</article></div></article>", "Text"),
+    ("<div class=banner><h1>Cut off</h1><p>te", "Cut off\nte"),
+    ("<article>Text<div class='site-comments wide'><p>a reader</p></div><div class='cookie-notice'>ok</div></article>", "Text"),
     ("plain &#233;&#x20AC; a < b", "plain é€ a < b"),
     ("", ""),
 ])
