@@ -25,6 +25,7 @@ from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pen
 from tablesync.session import new_workspace, use_utc
 from tablesync.sources import stage
 from tablesync.sources.buckets import read_target
+from tablesync.sources.published import publish
 from tablesync.sources.store import SyncStore, state_from_control
 from tablesync.sources.tables import load_table
 from tablesync.sources.target import write_clustered
@@ -374,6 +375,47 @@ def sync_table_increment(spark: SparkSession, folder: str) -> DataFrame:
 SYNC_TABLE_INCREMENT_SQL = f"WITH {_SYNC_DELTA} {_merge_sql('d')}"
 
 
+def publish_synced_ledger(spark: SparkSession, folder: str, first_batches: int = 6) -> DataFrame:
+    """The ledger as its readers see it by name after two syncs, of the first staged batches and of the others."""
+    base, staged = _tables(spark, folder, "base_rows", "staged_changes")
+    store = _seeded_store(spark, folder, "publish")
+    row = state_row(store, spark, SCHEMA, TABLE)
+    name = row["table_schema"], row["table_name"]
+    publish(spark, store.root, *name, [row["target_path"]], base.schema)
+    first = F.col("batch_id") <= first_batches
+    for batches in (first, ~first):
+        sync_table(spark, store, staged.where(batches), *name)
+    return spark.table(".".join(f"`{n}`" for n in name))
+
+
+PUBLISH_SYNCED_LEDGER_SQL = f"""
+WITH p AS (SELECT {_tokens_sql(STAGED_COLUMNS)} FROM staged_changes),
+s1 AS (SELECT * FROM p WHERE batch_id <= 6 AND updated_at > {_W}),
+s2 AS (SELECT * FROM p WHERE batch_id > 6 AND updated_at > coalesce((SELECT max(updated_at) FROM s1), {_W})),
+s AS (SELECT * FROM s2 UNION ALL SELECT * FROM s1
+      WHERE entry_id IS NULL OR entry_id NOT IN (SELECT entry_id FROM s2 WHERE entry_id IS NOT NULL)),
+d AS ({_newest_sql('s', _BY_CURSOR)})
+{_merge_sql('d')}
+"""
+
+
+def scan_mixed_batches(spark: SparkSession, folder: str, late_column: str = "region_code") -> DataFrame:
+    """All staged ledger batches read as one table; the early ones are staged without a column they never had."""
+    (staged,) = _tables(spark, folder, "staged_changes")
+    root = f"{new_workspace(spark, 'mixed-batches')}/stage"
+    filled = staged.groupBy("batch_id").agg(F.count(late_column).alias("n")).collect()
+    batches = []
+    for has_column in (False, True):
+        own = [r["batch_id"] for r in filled if (r["n"] > 0) == has_column]
+        rows = staged.where(F.col("batch_id").isin(own)).withColumn("batch", F.col("batch_id"))
+        (rows if has_column else rows.drop(late_column)).write.partitionBy("batch").parquet(f"{root}/{has_column}")
+        batches += [f"{root}/{has_column}/batch={b}" for b in own]
+    return stage.scan_batches(spark, batches, staged.schema)
+
+
+SCAN_MIXED_BATCHES_SQL = "SELECT * FROM staged_changes"
+
+
 def sync_pending_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One sync cycle for every copied, incremental table that has staged rows; returns its history.
 

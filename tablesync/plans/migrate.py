@@ -21,7 +21,8 @@ from tablesync.operators.load import load_metrics
 from tablesync.operators.names import TID
 from tablesync.sources.stage import export_full
 from tablesync.sources.store import STATE_SCHEMA, SyncStore
-from tablesync.sources.target import publish_table, write_version
+from tablesync.sources.published import publish
+from tablesync.sources.target import write_version
 
 Clock = Callable[[], dt.datetime]
 
@@ -108,7 +109,8 @@ def migrate(
     Tables already copied in the store's state are skipped unless ``refresh``; a table with no source
     to read is left pending. Each table is published in the session's catalog and its state written as
     soon as it is loaded, so a rerun after an interruption copies only the tables that are missing. A
-    refresh continues the numbers of the table's earlier loads, whose history rows stay.
+    refresh continues the numbers of the table's earlier loads, whose history rows stay, and a table keeps its
+    earlier target and watermark until its new copy is complete.
     """
     chosen = cat.select_tables(catalog_tables, selection).select(*TID)
     manifest = cat.build_manifest(catalog_tables, catalog_columns, key_usage).join(chosen, TID, "left_semi")
@@ -122,12 +124,15 @@ def migrate(
         F.lit(None).cast("string").alias("target_path"),
         F.lit(None).cast("array<string>").alias("target_parts"),
         F.lit(None).cast(STATE_SCHEMA["streams"].dataType).alias("streams"),
-    )
+        "_known",
+    ).persist()
     version = store.next_state_version(spark)
-    store.write_state(fresh, version)
+    store.write_state(fresh.where(F.col("_known").isNull()), version)
 
+    planned = {tuple(r[c] for c in TID): r.asDict() for r in fresh.collect()}
+    fresh.unpersist()
     todo = [
-        r.asDict()
+        planned.get(tuple(r[c] for c in TID), r.asDict())
         for r in store.state(spark).join(chosen, TID, "left_semi").orderBy(*TID).collect()
         if refresh or not r["copy_done"]
     ]
@@ -137,7 +142,8 @@ def migrate(
     def run(job: tuple[dict, DataFrame]) -> None:
         state, source = job
         done = copy_table(spark, store, state, source, clock)
-        publish_table(spark, done["table_schema"], done["table_name"], done["target_path"])
+        columns = spark.read.parquet(done["target_path"]).schema
+        publish(spark, store.root, done["table_schema"], done["table_name"], [done["target_path"]], columns)
         row = tuple(done.get(f.name) for f in STATE_SCHEMA.fields)
         store.write_state(spark.createDataFrame([row], STATE_SCHEMA), version + 1)
 

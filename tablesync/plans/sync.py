@@ -2,8 +2,8 @@
 
 A cycle reads the table's watermark from the state, stages the rows past it as one batch, reduces the
 batch to the newest row per key, upserts it into the current target version, writes the buckets it
-changes as a new version, appends one history row and advances the watermark. Writes follow the store's order (stage, target,
-history, state), so a rerun after success finds nothing past the new watermark and changes nothing,
+changes as a new version, appends one history row, advances the watermark and switches the table's published
+name, if it has one. Writes follow the store's order (stage, target, history, state), so a rerun after success finds nothing past the new watermark and changes nothing,
 and a rerun after a failure redoes the same batch into folders of its own.
 """
 
@@ -25,6 +25,7 @@ from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
 from tablesync.operators.versions import lost_changes
 from tablesync.sources.buckets import ROWS_PER_BUCKET, merge_into_buckets, read_target
+from tablesync.sources.published import publish, published_root
 from tablesync.sources.stage import export_incremental
 from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
 from tablesync.sources.target import write_version
@@ -71,6 +72,20 @@ def seed_state(spark: SparkSession, store: SyncStore, state: DataFrame, targets:
     store.write_state(state.withColumn("target_path", F.coalesce(F.col("target_path"), cond)), 0)
 
 
+def record_version(spark: SparkSession, store: SyncStore, row: dict, changes: dict, columns: T.StructType) -> None:
+    """Write the table's new state row, then switch its published name to the version that it names."""
+    values = dict(row) | changes
+    store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
+    switch_published(spark, store, values, columns)
+
+
+def switch_published(spark: SparkSession, store: SyncStore, row: dict, columns: T.StructType) -> None:
+    """Let the name of a published table give its current version. Names of other stores stay as they are."""
+    if published_root(spark, row["table_schema"], row["table_name"]) == store.root:
+        parts = row["target_parts"] or [row["target_path"]]
+        publish(spark, store.root, row["table_schema"], row["table_name"], parts, columns)
+
+
 def _one_row(spark: SparkSession, values: dict, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
 
@@ -93,6 +108,8 @@ def sync_table(
     batch_id = int(row["batch_id"] or 0) + 1
     staged_path, staged = export_incremental(source, ts, watermark, store.stage, schema, table)
     if staged_path is None:
+        # An earlier sync may have stopped between its state and the published name.
+        switch_published(spark, store, row, read_target(spark, row).schema)
         parts = row["target_parts"] or [row["target_path"]]
         return SyncResult(schema, table, None, None, tuple(parts), 0, 0, watermark)
 
@@ -126,9 +143,11 @@ def sync_table(
     store.append_history(history, f"{row['table_schema']}.{row['table_name']}.{batch_id:06d}")
 
     new_wm = max(watermark, staged["max_cursor"]) if staged["max_cursor"] else watermark
-    values = dict(row)
-    values.update(last_export_date=new_wm, copy_done=True, batch_id=batch_id, target_path=merged.path, target_parts=merged.parts)
-    store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
+    changes = {
+        "last_export_date": new_wm, "copy_done": True, "batch_id": batch_id,
+        "target_path": merged.path, "target_parts": merged.parts,
+    }
+    record_version(spark, store, row, changes, columns)
     return SyncResult(
         schema, table, batch_id, staged_path, tuple(merged.parts), counts["rows_inserted"], counts["rows_updated"], new_wm
     )
@@ -166,8 +185,8 @@ def repair_lost_changes(
     if not lost.isEmpty():
         delta = align_to(null_tokens(lost), before.schema)
         merged = merge_into_buckets(spark, row, delta, keys, store.target_root(schema, table), batch_id)
-        values = dict(row) | {"batch_id": batch_id, "target_path": merged.path, "target_parts": merged.parts}
-        store.write_state(_one_row(spark, values, STATE_SCHEMA), int(row["state_version"]) + 1)
+        changes = {"batch_id": batch_id, "target_path": merged.path, "target_parts": merged.parts}
+        record_version(spark, store, row, changes, before.schema)
     return lost
 
 
@@ -309,6 +328,7 @@ def replay_batches(
     one = kept.select(F.lit(True).alias("_one"), F.struct("*").alias("_kept"))
     state = batches.withColumn("_one", F.lit(True)).join(F.broadcast(one), "_one").select("_number", *columns)
     store.write_state(state, F.col("_number") + int(known["state_version"]))
+    switch_published(spark, store, known | {"target_path": final_path, "target_parts": None}, target.schema)
     applied.unpersist()
     batches.unpersist()
     per_batch.unpersist()

@@ -9,6 +9,7 @@ batch overwrites only its own folder, so a retry leaves the same content.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,49 @@ def scan_stage(
     return reader.parquet(f"{table_dir(stage, schema, table)}/{batch_glob}")
 
 
+#: Types that a column may change to without losing a value, by the earlier type.
+_WIDER = {
+    "tinyint": {"smallint", "int", "bigint"},
+    "smallint": {"int", "bigint"},
+    "int": {"bigint", "double"},
+    "float": {"double"},
+    "date": {"timestamp_ntz"},
+}
+
+
+def merged_schema(schemas: Iterable[T.StructType]) -> T.StructType:
+    """The columns of all ``schemas`` in order of appearance, each in its widest type.
+
+    Raises ValueError, naming the column, if no type holds the values of two batches.
+    """
+    found: dict[str, T.StructField] = {}
+    for field in (f for schema in schemas for f in schema.fields):
+        known = found.setdefault(field.name.lower(), field)
+        old, new = known.dataType, field.dataType
+        if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
+            scale = max(old.scale, new.scale)
+            digits = max(old.precision - old.scale, new.precision - new.scale) + scale
+            if digits <= 38:
+                found[field.name.lower()] = T.StructField(known.name, T.DecimalType(digits, scale))
+                continue
+        if old == new or old.simpleString() in _WIDER.get(new.simpleString(), ()):
+            continue
+        if new.simpleString() not in _WIDER.get(old.simpleString(), ()):
+            raise ValueError(f"column {known.name} is {old.simpleString()} in one batch and {new.simpleString()} in another")
+        found[field.name.lower()] = T.StructField(known.name, new)
+    return T.StructType(list(found.values()))
+
+
+def scan_batches(spark: SparkSession, batches: list[str], expected: T.StructType | None = None) -> DataFrame:
+    """All staged batches as one table, although some lack columns that the source gained or lost meanwhile.
+
+    A column that a batch lacks is NULL there. ``expected`` columns come first and are there in any case.
+    Only the batches' footers are read to learn their columns.
+    """
+    schema = merged_schema([*([expected] if expected else []), *(spark.read.parquet(b).schema for b in batches)])
+    return spark.read.schema(schema).parquet(*batches)
+
+
 def stage_files(spark: SparkSession, stage: str, schema: str, table: str, regex: str) -> DataFrame:
     """``file_name, length``: staged Parquet files of a table whose path matches a regex.
 

@@ -28,26 +28,6 @@ def version_folder(table_root: str, version: int) -> str:
     return f"{table_root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
-    """Make the rows at ``path`` readable as ``schema.table`` in the session's catalog.
-
-    A table of that name is pointed at the new version and gets the columns it lacks; it is never
-    dropped. The table is external, so its files stay with the version that wrote them.
-    """
-    database, name = (f"`{x.replace('`', '``')}`" for x in (schema, table))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"CREATE TABLE {database}.{name} USING PARQUET LOCATION '{path}'")
-        return
-    known = {c.lower() for c in spark.table(f"{database}.{name}").columns}
-    added = [f for f in spark.read.parquet(path).schema.fields if f.name.lower() not in known]
-    if added:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {database}.{name} ADD COLUMNS ({columns})")
-    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(f"{database}.{name}")
-
-
 def write_clustered(
     df: DataFrame,
     path: str,

@@ -31,9 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.operators.conform import null_tokens
 from tablesync.operators.merge import CHANGE, align_to, latest_per_key
 from tablesync.operators.state import filter_since
-from tablesync.plans.sync import state_row
+from tablesync.plans.sync import record_version, state_row
 from tablesync.sources.buckets import merge_into_buckets, read_target
-from tablesync.sources.store import HISTORY_SCHEMA, STATE_SCHEMA, SyncStore
+from tablesync.sources.store import HISTORY_SCHEMA, SyncStore
 
 VERSION_BATCH = "_version_batch_id"
 VERSION_FILE = "_version_file_name"
@@ -101,17 +101,15 @@ def merge_micro_batch(
 
     old = row["last_export_date"]
     new = counts["max_cursor"]
-    values = dict(row)
-    values.update(
-        last_export_date=max(old, new) if old and new else (old or new),
-        copy_done=True,
-        batch_id=batch_id,
-        target_path=merged.path,
-        target_parts=merged.parts,
-        streams=sorted((epochs | {stream: epoch_id}).items()),
-    )
-    state = spark.createDataFrame([tuple(values.get(f.name) for f in STATE_SCHEMA.fields)], STATE_SCHEMA)
-    store.write_state(state, int(row["state_version"]) + 1)
+    changes = {
+        "last_export_date": max(old, new) if old and new else (old or new),
+        "copy_done": True,
+        "batch_id": batch_id,
+        "target_path": merged.path,
+        "target_parts": merged.parts,
+        "streams": sorted((epochs | {stream: epoch_id}).items()),
+    }
+    record_version(spark, store, row, changes, columns)
 
 
 def sync_stream(

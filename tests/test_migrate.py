@@ -10,6 +10,7 @@ import pytest
 from helpers import rows_of
 from tablesync.plans.migrate import migrate
 from tablesync.plans.sync import state_row, sync_table
+from tablesync.sources.buckets import read_target
 from tablesync.sources.store import SyncStore, content_key
 
 TIME = dt.timezone.utc
@@ -81,6 +82,48 @@ def test_a_refresh_keeps_the_history(spark, scratch_dir, source):
     assert state_row(store, spark, schema, "a")["batch_id"] == 3
 
 
+def test_a_published_table_follows_its_syncs(spark, scratch_dir, source):
+    schema, rows, catalog = source
+    store, other = SyncStore(f"{scratch_dir}/store"), SyncStore(f"{scratch_dir}/other")
+    migrate(spark, store, *catalog, lambda _, t: rows[t] if t == "a" else None)
+
+    def published():
+        return rows_of(spark.table(f"{schema}.a").collect())
+
+    def current():
+        return rows_of(read_target(spark, state_row(store, spark, schema, "a")).collect())
+
+    for day, ids in ((4, (5, 0)), (5, (6, None)), (6, (7,))):
+        sync_table(spark, store, spark.createDataFrame([(i, ts(day)) for i in ids], "id bigint, at timestamp"), schema, "a")
+        assert published() == current() and len(current()) == {4: 3, 5: 5, 6: 6}[day]
+    before = published()
+    broken = spark.createDataFrame([(8, ts(9))], "id bigint, at timestamp").selectExpr("CAST(raise_error('lost') AS bigint) AS id", "at")
+    with pytest.raises(Exception, match="lost"):
+        sync_table(spark, store, broken, schema, "a")
+    assert published() == before
+    other.write_state(store.state(spark), 0)
+    sync_table(spark, other, spark.createDataFrame([(9, ts(10))], "id bigint, at timestamp"), schema, "a")
+    assert published() == before  # the name belongs to the first store
+
+
+def test_a_failed_refresh_leaves_tables_in_use(spark, scratch_dir, source):
+    schema, rows, catalog = source
+    store = SyncStore(f"{scratch_dir}/store")
+    migrate(spark, store, *catalog, lambda _, t: rows[t])
+    before = {r["table_name"]: r for r in store.state(spark).collect()}
+
+    def broken(_, table):
+        return rows[table] if table == "a" else rows[table].selectExpr("id", "CAST(raise_error('unreadable') AS timestamp) AS at")
+
+    with pytest.raises(Exception, match="unreadable"):
+        migrate(spark, store, *catalog, broken, refresh=True)
+    after = {r["table_name"]: r for r in store.state(spark).collect()}
+    assert after["a"]["target_path"] != before["a"]["target_path"]
+    assert after["b"] == before["b"] and after["c"] == before["c"]
+    change = spark.createDataFrame([(50, ts(9))], "id bigint, at timestamp")
+    assert sync_table(spark, store, change, schema, "b").rows_inserted == 1
+
+
 def test_load_logs_stay_apart_and_a_retry_adds_nothing(spark, scratch_dir):
     store = SyncStore(f"{scratch_dir}/store")
     fields = "table_schema string, table_name string, file_name string, rows_total bigint"

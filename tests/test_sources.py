@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
@@ -28,6 +29,26 @@ def frame(spark):
     )
 
 
+
+def test_batches_with_other_columns_and_wider_types(spark, scratch_dir):
+    frames = [
+        spark.sql("SELECT 1 AS id, CAST(1.5 AS decimal(5, 1)) AS price"),
+        spark.sql("SELECT 2147483648 AS ID, CAST(2.25 AS decimal(5, 2)) AS price, 'x' AS note"),
+    ]
+    for order in ((0, 1), (1, 0)):
+        paths = []
+        for i in order:
+            paths.append(f"{scratch_dir}/batch-{order[0]}-{i}")
+            frames[i].write.parquet(paths[-1])
+        got = stage.scan_batches(spark, paths).select("id", "price", "note").collect()
+        assert sorted(map(str, got)) == sorted([
+            "Row(id=1, price=Decimal('1.50'), note=None)", "Row(id=2147483648, price=Decimal('2.25'), note='x')",
+        ])
+    spark.sql("SELECT 'three' AS id").write.parquet(f"{scratch_dir}/text")
+    with pytest.raises(ValueError, match="(?i)column id"):
+        stage.scan_batches(spark, [*paths, f"{scratch_dir}/text"])
+
+
 def test_export_and_scan_stage(spark, scratch_dir):
     df = frame(spark)
     full = stage.export_full(df, scratch_dir, "s", "t", 1)

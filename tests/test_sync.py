@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.sources.buckets import read_target
-from tablesync.sources.store import SyncStore, state_from_control
+from tablesync.sources.store import STATE_SCHEMA, SyncStore, state_from_control
 from tablesync.streaming.stream_sync import stream_target, sync_stream
 
 ROWS = "id bigint, v string, ts timestamp, batch_id bigint, file_name string"
@@ -218,6 +218,37 @@ def test_a_sync_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     assert set(second.target_parts) < set(third.target_parts) and len(third.target_parts) == 6
 
 
+def test_buckets_split_as_the_table_grows(spark, scratch_dir):
+    store, per_bucket = setup(spark, scratch_dir), 20
+    expected = {}
+    for day in range(11, 16):
+        # Each sync brings many new keys and changes some old ones.
+        rows = [(i, f"v{day}-{i}", ts(day), 1, "f") for i in [*range(day * 1000, day * 1000 + 100), *list(expected)[:10]]]
+        expected |= {r[0]: r[1] for r in rows}
+        result = sync_table(spark, store, spark.createDataFrame(rows, ROWS), "S", "T", rows_per_bucket=per_bucket)
+        got = {r["id"]: r["v"] for r in spark.read.parquet(*result.target_parts).collect()}
+        assert {k: v for k, v in got.items() if k in expected} == expected
+    keyed = [p for p in result.target_parts if not p.endswith("none")]
+    assert len(keyed) >= 8
+    change = spark.createDataFrame([(11_050, "changed", ts(20), 2, "f")], ROWS)
+    last = sync_table(spark, store, change, "S", "T", rows_per_bucket=per_bucket)
+    assert len(set(result.target_parts) - set(last.target_parts)) == 1
+    rows = spark.read.parquet(*last.target_parts)
+    assert rows.count() == len(expected) + 4 and rows.where("id = 11050").collect()[0]["v"] == "changed"
+
+
+def test_a_table_without_keys_can_be_synced_again(spark, scratch_dir):
+    spark.createDataFrame([(None, "n", ts(1))], "id bigint, v string, ts timestamp").write.parquet(f"{scratch_dir}/rows")
+    store = setup(spark, scratch_dir)
+    row = state_row(store, spark, "S", "T")
+    values = row | {"target_path": f"{scratch_dir}/rows"}
+    store.write_state(spark.createDataFrame([tuple(values[f.name] for f in STATE_SCHEMA.fields)], STATE_SCHEMA), 1)
+    for day, key in ((11, None), (12, 1), (13, 1)):
+        result = sync_table(spark, store, spark.createDataFrame([(key, f"v{day}", ts(day), 1, "f")], ROWS), "S", "T")
+    got = {(r["id"], r["v"]) for r in spark.read.parquet(*result.target_parts).collect()}
+    assert got == {(None, "n"), (None, "v11"), (1, "v13")}
+
+
 def test_pending_tables_are_synced_and_others_left(spark, scratch_dir):
     store = setup(spark, scratch_dir)
     control = spark.createDataFrame(
