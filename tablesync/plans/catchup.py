@@ -92,7 +92,7 @@ def current_rows(spark: SparkSession, state: DataFrame, copies: DataFrame) -> Da
     return rows
 
 
-def _write_by_table(rows: DataFrame, path: str) -> None:
+def write_by_table(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", *SCHEMA_TABLE).write.partitionBy(*SCHEMA_TABLE).parquet(path)
 
 
@@ -102,7 +102,7 @@ def _catch_up_wave(
     """Stage, merge and record the tables of one wave; see the module text for the order of writes."""
     run = uuid.uuid4().hex[:12]
     stage, target = f"{store.stage}/wave-{run}", f"{store.root}/target/wave-{run}"
-    _write_by_table(rows, stage)
+    write_by_table(rows, stage)
     staged = spark.read.schema(_STAGED).parquet(stage)
 
     merging = table_plans(state).where("merged").select(*SCHEMA_TABLE, "key")
@@ -110,7 +110,7 @@ def _catch_up_wave(
     delta = latest_per_key(staged.where("not whole").select(*KEYS, "cursor", "cells"), KEYS, ["cursor"])
     merged = merge_changes(held.select(*KEYS, "cells"), delta, KEYS)
     loaded = staged.where("whole").select(*KEYS, "cells", F.lit("inserted").alias(CHANGE))
-    _write_by_table(merged.unionByName(loaded), target)
+    write_by_table(merged.unionByName(loaded), target)
 
     changes = spark.read.schema(_TARGET).parquet(target).groupBy(*SCHEMA_TABLE).agg(
         F.count_if(F.col(CHANGE) == "updated").alias("rows_updated"), F.count_if(F.col(CHANGE) == "inserted").alias("rows_inserted")
@@ -170,7 +170,7 @@ def _create_missing_targets(spark: SparkSession, folder: str, root: str) -> None
     create_tables(spark, [tuple(r) for r in ddl.orderBy(*SCHEMA_TABLE).collect()], root)
 
 
-def _control_store(spark: SparkSession, folder: str, label: str) -> SyncStore:
+def control_store(spark: SparkSession, folder: str, label: str) -> SyncStore:
     use_utc(spark)
     store = SyncStore(new_workspace(spark, label))
     store.write_state(state_from_control(load_table(spark, folder, "sync_state")), 0)
@@ -179,7 +179,7 @@ def _control_store(spark: SparkSession, folder: str, label: str) -> SyncStore:
 
 def catch_up_target(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every selected table's target after all tables have caught up with their exports."""
-    store = _control_store(spark, folder, "catch-up")
+    store = control_store(spark, folder, "catch-up")
     _create_missing_targets(spark, folder, f"{store.root}/tables")
     return catch_up(spark, store, load_table(spark, folder, "table_exports"), load_table(spark, folder, "table_copies"))
 
@@ -198,7 +198,7 @@ def verify_caught_up_tables(spark: SparkSession, folder: str) -> DataFrame:
     Rows deleted in the source, changes at or before a watermark, and tables without incremental sync show
     up here; row counts alone would hide changes that cancel out.
     """
-    store = _control_store(spark, folder, "verify")
+    store = control_store(spark, folder, "verify")
     exports = load_table(spark, folder, "table_exports")
     target = catch_up(spark, store, exports, load_table(spark, folder, "table_copies"))
     return content_differences(control_state(spark, store), exports, target)

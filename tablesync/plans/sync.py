@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -194,10 +195,14 @@ def sync_pending(
     spark: SparkSession,
     store: SyncStore,
     sources: Callable[[str, str], DataFrame | None],
+    parallelism: int = 8,
 ) -> list[SyncResult]:
     """One cycle for every copied, incremental table of the state that has a source to read.
 
-    The pending list is control data (one row per table); each table's cycle is its own set of jobs.
+    The pending list is control data (one row per table); each table's cycle is its own set of jobs. The
+    cycles of ``parallelism`` tables run at the same time, each in a scheduler pool of its own, so that with
+    ``spark.scheduler.mode`` FAIR a large table doesn't hold up the small ones. A table that fails leaves the
+    others synced; the errors are raised together at the end.
     """
     pending = (
         store.state(spark)
@@ -206,11 +211,22 @@ def sync_pending(
         .orderBy("table_schema", "table_name")
         .collect()
     )
-    results = []
-    for r in pending:
-        source = sources(r["table_schema"], r["table_name"])
-        if source is not None:
-            results.append(sync_table(spark, store, source, r["table_schema"], r["table_name"]))
+    named = [(r["table_schema"], r["table_name"]) for r in pending]
+    jobs = [(source, *name) for name in named if (source := sources(*name)) is not None]
+
+    def run(job: tuple[DataFrame, str, str]) -> SyncResult | Exception:
+        source, schema, table = job
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"{schema}.{table}")
+        try:
+            return sync_table(spark, store, source, schema, table)
+        except Exception as error:
+            error.add_note(f"while syncing {schema}.{table}")
+            return error
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, jobs))
+    if errors := [r for r in results if isinstance(r, Exception)]:
+        raise ExceptionGroup(f"{len(errors)} of {len(results)} tables failed to sync", errors)
     return results
 
 

@@ -114,7 +114,7 @@ def merge_into_buckets(
     for f in columns.fields if columns else []:
         if f.name not in target.columns:
             target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
-    observed = Observation(f"merge_{version}")
+    observed = Observation()
     merged = merge_changes(target, delta, keys, newer_only).observe(observed, *change_counts(), *metrics)
     merged = merged.drop(CHANGE).withColumn(BUCKET, bucket_of(keys, buckets))
     if not kept and len(buckets) > 1:

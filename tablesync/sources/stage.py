@@ -65,7 +65,7 @@ def export_incremental(
     if delta.isEmpty():
         return None, {"rows": 0, "max_cursor": None}
     path = f"{table_dir(stage, schema, table)}/{increment_batch_name(table, watermark)}"
-    obs = Observation("staged")
+    obs = Observation()
     observed = delta.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),

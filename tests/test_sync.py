@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from helpers import rows_of
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.sources.buckets import read_target
@@ -218,6 +220,24 @@ def test_a_sync_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
     assert set(second.target_parts) < set(third.target_parts) and len(third.target_parts) == 6
 
 
+def test_many_tables_sync_together_and_one_failure_leaves_the_others(spark, scratch_dir):
+    store = setup(spark, scratch_dir)
+    row = state_row(store, spark, "S", "T")
+    names = [f"T{i}" for i in range(5)]
+    states = [tuple((row | {"table_name": n})[f.name] for f in STATE_SCHEMA.fields) for n in names]
+    store.write_state(spark.createDataFrame(states, STATE_SCHEMA), 0)
+
+    def sources(_, table):
+        rows = changes(spark)
+        return rows.selectExpr("CAST(raise_error('lost') AS bigint) AS id", "* EXCEPT (id)") if table == "T3" else rows
+
+    with pytest.raises(ExceptionGroup, match="1 of 6") as failed:
+        sync_pending(spark, store, sources)
+    assert failed.value.exceptions[0].__notes__ == ["while syncing S.T3"]
+    history = {r["table_name"]: (r["rows_inserted"], r["rows_updated"]) for r in store.history(spark).collect()}
+    assert history == dict.fromkeys(["T", "T0", "T1", "T2", "T4"], (3, 3))
+
+
 def test_buckets_split_as_the_table_grows(spark, scratch_dir):
     store, per_bucket = setup(spark, scratch_dir), 20
     expected = {}
