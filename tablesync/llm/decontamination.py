@@ -131,7 +131,10 @@ def _blocks(items: DataFrame) -> Iterator[pa.Table]:
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(``doc_id``, ``item_id``, ``errors``, ``end_word``): the best place of each item in each text."""
+    """(``doc_id``, ``item_id``, ``errors``, ``end_word``): the best place of each item in each text.
+
+    A null text counts as empty and holds no item. Rows that repeat are searched like any other.
+    """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     schema = T.StructType([texts.schema["doc_id"], items.schema["item_id"]])

@@ -242,7 +242,10 @@ def scan(docs: DataFrame, keep_text: bool = True) -> DataFrame:
 
 
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """The license statements of every document; a text without any has empty labels and score 0."""
+    """The license statements of every document; a text without any has empty labels and score 0.
+
+    A null text counts as empty. Rows that repeat are read like any other.
+    """
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return scan(docs, keep_text=False)
 

@@ -130,6 +130,7 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from labelled documents outside the held-out fold.
 
     A null text counts as empty; an empty text is compared like any other, by its end alone.
+    Rows that repeat are scored alike.
     """
     rows = labelled(spark, folder, "quality", _FOLDS, _HELD_OUT, SAMPLE_ROWS)
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -258,6 +258,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from labelled documents outside the held-out fold.
 
     A null text counts as empty and, like any text without toxic words, gets the lowest score.
+    Rows that repeat are scored alike.
     """
     model = learn(labelled(spark, folder, "toxic", _FOLDS, _HELD_OUT, TRAINING_ROWS))
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
