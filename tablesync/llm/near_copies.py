@@ -15,7 +15,8 @@
 5. Leaders miss pairs where many texts share a template, so the pairs that are still in different groups
    are found exactly. All texts order their shingles alike, widespread ones last. Two similar texts then
    share one of their first shingles, as too few others would be left. Texts of different groups that do
-   are verified. Only how fast this is depends on the order, so a sample of texts is enough to learn it.
+   are verified. How widespread shingles are is counted over all texts, in a table of fixed size where
+   shingles share slots by their hash. Only how fast this is depends on the order, not what is found.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ BAND = 4
 CLASS_REACH = 2
 #: Similar texts have at least this share of the sum of their lengths in common.
 COMMON_FROM = SIMILAR_FROM / (1 + SIMILAR_FROM)
-#: Texts that tell which shingles are widespread, and the number of shingles kept of them.
-SAMPLED_TEXTS = 10_000
-WIDESPREAD = 500_000
+#: Slots of the table that counts shingles (as a power of two), and how many of them make one row.
+SLOT_BITS = 21
+ROW_SLOTS = 8192
 #: Keeps rounding errors from shortening what is compared.
 _SLACK = 1e-6
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -114,32 +115,53 @@ def _occurrences(shingles, counts) -> np.ndarray:
     return mix(np.repeat(shingles, counts) + copy.astype(np.uint64) * _GOLDEN)
 
 
-def _widespread(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences that several texts of a sample share, in order, and a rank from 1 to 63 of each."""
-    share = int(min(SAMPLED_TEXTS / max(texts.count(), 1), 1.0) * 1_000_000)
-    sample = texts.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share).select("text")
+def _slots(shingles) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _widespread(texts: DataFrame) -> np.ndarray:
+    """How widespread the shingles of each slot are, from 0 to 63, counted over all texts.
+
+    A task holds one table of counts whatever it reads, and the driver receives one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.uint32)
         for batch in batches:
-            for shingles, counts, _, _ in multisets(batch["text"]):
-                values, n = np.unique(_occurrences(shingles, counts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["value", "n"])
+            for _, hashes, at in hashed_words(batch["text"]):
+                np.add.at(counts, _slots(windows(hashes, at, SHINGLE)[0]), np.uint32(1))
+        yield _count_rows({i: part for i, part in enumerate(counts.reshape(-1, ROW_SLOTS)) if part.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _count_rows(_added(batches, np.uint32))
+
+    counted = texts.select("text").mapInArrow(count, "part int, counts binary")
+    parts = _added(counted.repartition("part").mapInArrow(add, "part int, counts binary").toArrow().to_batches(), np.int64)
+    counts = np.zeros(((1 << SLOT_BITS) // ROW_SLOTS, ROW_SLOTS))
+    for i, part in parts.items():
+        counts[i] = part
+    usual = max(counts.mean(), 1.0)
+    return np.minimum(8 * np.log2(np.maximum(counts.ravel() / usual, 1.0)), 63).astype(np.uint8)
+
+
+def _count_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    columns = [pa.array(list(parts), pa.int32()), pa.array([part.tobytes() for part in parts.values()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["part", "counts"])
+
 
-    counted = sample.mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-    top = counted.filter("n > 1").orderBy(F.desc("n"), "value").limit(WIDESPREAD).toArrow()
-    values, n = top["value"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(values)
-    return values[order], np.minimum(4 * np.log2(n[order]), 63).astype(np.uint64)
+def _added(batches: Iterator[pa.RecordBatch], stored: type) -> dict[int, np.ndarray]:
+    """The sum of the counts of each part of the table."""
+    parts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
+            parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), stored).astype(np.int64)
+    return parts
 
 
-def _first_shingles(shingles, counts, row, rows: int, widespread: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+def _first_shingles(shingles, counts, row, rows: int, widespread: np.ndarray) -> list[np.ndarray]:
     """Per row its first occurrences in the common order; any similar text shares one of them."""
     values, row = _occurrences(shingles, counts), np.repeat(row, counts)
-    known, ranks = widespread
-    rank = np.zeros(len(values), np.uint64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        rank = np.where(known[at] == values, ranks[at], rank)
+    rank = np.repeat(widespread[_slots(shingles)], counts).astype(np.uint64)
     keys = (rank << np.uint64(58)) | (values >> np.uint64(6))
     keys = keys[np.lexsort((keys, row))]
     lengths = np.bincount(row, minlength=rows)
@@ -148,7 +170,7 @@ def _first_shingles(shingles, counts, row, rows: int, widespread: tuple[np.ndarr
     return [keys[end - n : end - n + m].view(np.int64) for end, n, m in zip(ends, lengths, wanted, strict=True)]
 
 
-def _describe(texts: pa.Array, widespread: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
+def _describe(texts: pa.Array, widespread: np.ndarray) -> list[pa.Array]:
     nodes, lengths, bands, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], []
     for shingles, counts, row, rows in multisets(texts):
         nodes.append(_digests(shingles, counts, row, rows))
