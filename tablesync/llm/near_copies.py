@@ -126,17 +126,17 @@ def _widespread(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SLOT_BITS, np.uint32)
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for _, hashes, at in hashed_words(batch["text"]):
-                np.add.at(counts, _slots(windows(hashes, at, SHINGLE)[0]), np.uint32(1))
+                np.add.at(counts, _slots(windows(hashes, at, SHINGLE)[0]), 1)
         yield _count_rows({i: part for i, part in enumerate(counts.reshape(-1, ROW_SLOTS)) if part.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _count_rows(_added(batches, np.uint32))
+        yield _count_rows(_added(batches))
 
     counted = texts.select("text").mapInArrow(count, "part int, counts binary")
-    parts = _added(counted.repartition("part").mapInArrow(add, "part int, counts binary").toArrow().to_batches(), np.int64)
+    parts = _added(counted.repartition("part").mapInArrow(add, "part int, counts binary").toArrow().to_batches())
     counts = np.zeros(((1 << SLOT_BITS) // ROW_SLOTS, ROW_SLOTS))
     for i, part in parts.items():
         counts[i] = part
@@ -145,16 +145,19 @@ def _widespread(texts: DataFrame) -> np.ndarray:
 
 
 def _count_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.array(list(parts), pa.int32()), pa.array([part.tobytes() for part in parts.values()], pa.binary())]
+    """Parts of the table, compressed: most counts of a task are small."""
+    packed = [pa.compress(part.tobytes(), codec="zstd", asbytes=True) for part in parts.values()]
+    columns = [pa.array(list(parts), pa.int32()), pa.array(packed, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, names=["part", "counts"])
 
 
-def _added(batches: Iterator[pa.RecordBatch], stored: type) -> dict[int, np.ndarray]:
+def _added(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     """The sum of the counts of each part of the table."""
     parts: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-            parts[part] = parts.get(part, 0) + np.frombuffer(counts.as_buffer(), stored).astype(np.int64)
+            plain = pa.decompress(counts.as_buffer(), decompressed_size=8 * ROW_SLOTS, codec="zstd")
+            parts[part] = parts.get(part, 0) + np.frombuffer(plain, np.int64)
     return parts
 
 
