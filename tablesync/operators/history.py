@@ -128,7 +128,7 @@ def load_timeline(initial: DataFrame, incremental: DataFrame, schema: str, table
 
     Both frames are sync histories: the initial loads come from the first, the incremental ones from the
     second. Repeated log rows count once, unreadable counts as 0, loads without a readable time drop out.
-    The running sum covers the loads of one table, so it runs in one task.
+    Only the sums of whole days are added up in one task; the loads of a day are added to those before it.
     """
     wanted = (F.lower("schema_name") == schema.lower()) & (F.lower("table_name") == table.lower())
     loads = (
@@ -140,8 +140,14 @@ def load_timeline(initial: DataFrame, incremental: DataFrame, schema: str, table
         F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
         F.coalesce("rows_updated", F.lit(0)).alias("rows_updated"),
     )
-    so_far = Window.orderBy("loaded_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return typed.withColumn("rows_after", F.sum("rows_inserted").over(so_far))
+    typed = typed.withColumn("_day", F.to_date("loaded_at"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = typed.groupBy("_day").agg(F.sum("rows_inserted").alias("_rows")).select(
+        "_day", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    so_far = Window.partitionBy("_day").orderBy("loaded_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows_after = F.col("_before") + F.sum("rows_inserted").over(so_far)
+    return typed.join(days, "_day").withColumn("rows_after", rows_after).drop("_day", "_before")
 
 
 def wait_by_file(staged: DataFrame, loads: DataFrame, ts_column: str) -> DataFrame:
