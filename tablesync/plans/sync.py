@@ -279,7 +279,8 @@ def replay_batches(
     applied = null_tokens(applied).persist(StorageLevel.MEMORY_AND_DISK)
 
     order = [batch_column, ts_column] + [c for c in ("file_name",) if c in applied.columns]
-    final_delta = align_to(latest_per_key(applied, keys, order), target.schema)
+    # Each join of the merge would otherwise reduce all applied rows to the newest per key again.
+    final_delta = align_to(latest_per_key(applied, keys, order), target.schema).persist(StorageLevel.MEMORY_AND_DISK)
     result = merge_changes(target, final_delta, keys).drop(CHANGE)
 
     key_cols = [F.col(k) for k in keys]
@@ -309,6 +310,7 @@ def replay_batches(
     batches = batches.persist()
     count = batches.count()
     final_path = write_version(result, store.target_root(schema, table), last_batch + count)
+    final_delta.unpersist()
 
     loaded_at = F.lit(clock()).cast("timestamp")
     number = F.col("_number") + last_batch

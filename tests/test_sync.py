@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import pytest
 
 from helpers import rows_of
+from tablesync.operators.merge import merge_changes
+from tablesync.plans import sync
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.sources.buckets import read_target
 from tablesync.sources.store import STATE_SCHEMA, SyncStore, state_from_control
@@ -97,6 +99,20 @@ def test_replay_equals_sequential_syncs(spark, scratch_dir):
     assert counts == seq
 
 
+def test_replay_finds_the_newest_rows_once_for_all_joins(spark, scratch_dir, monkeypatch):
+    kept = []
+
+    def merge(target, delta, keys):
+        kept.append((delta, delta.storageLevel.useMemory))
+        return merge_changes(target, delta, keys)
+
+    monkeypatch.setattr(sync, "merge_changes", merge)
+    base = spark.createDataFrame([(1, "a", ts(5))], "id bigint, v string, ts timestamp")
+    replay_batches(spark, SyncStore(scratch_dir), changes(spark), base, "S", "T", dt.datetime(2024, 1, 10), ["id"], "ts")
+    ((delta, was_kept),) = kept
+    assert was_kept and not delta.storageLevel.useMemory
+
+
 def stage_batches(staged, path):
     for b in (1, 2, 3):
         staged.where(F.col("batch_id") == b).write.parquet(f"{path}/batch={b}")
