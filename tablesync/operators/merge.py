@@ -1,14 +1,12 @@
 """Keyed upsert of a delta into a target, without a table format.
 
-Plain Parquet has no ``MERGE``, so the upsert is expressed as joins and a union that Catalyst plans:
+Plain Parquet has no ``MERGE``, so the upsert is one full join on the key that Catalyst plans:
 
-* every target row is kept, or replaced by the delta row of its key (a left join on the key);
-* delta rows whose key the target lacks are inserted (an anti join against the target's distinct keys);
+* every target row is kept, or replaced by the delta row of its key;
+* delta rows whose key the target lacks are inserted;
 * delta rows with a NULL key never match and are always inserted.
 
-When a side's size is known to be small (a staged batch read back from Parquet carries its file size),
-Catalyst broadcasts it and the target streams through without a shuffle; otherwise adaptive execution
-plans a sort-merge join and splits skewed partitions.
+A large target is first split by ``split_matched``, so that only rows whose key the delta may hold are shuffled.
 
 The delta must hold at most one row per non-NULL key; ``latest_per_key`` makes it so. It keeps the
 newest version per key with a grouped aggregate, which is combined map-side, so a key that changes
@@ -25,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHANGE = "_change"
+# At most 2 million rows of 64 slots each are broadcast.
+KEY_SLOTS = 1 << 27
 
 
 def _orderable(data_type: T.DataType) -> bool:
@@ -62,9 +62,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         if f.name not in keys and f.name not in order and _orderable(f.dataType)
     ]
     ranking = F.struct(*[_q(c) for c in list(order) + rest])
-    value = F.struct(*[_q(c) for c in df.columns])
+    value = F.struct(*[_q(c) for c in df.columns if c not in keys])
     newest = keyed.groupBy(*[_q(k) for k in keys]).agg(F.max_by(value, ranking).alias("_row"))
-    return newest.select("_row.*").unionByName(df.where(any_null(keys)))
+    # Keys come from the grouping, so that a reader of the keys alone doesn't carry the rows along.
+    columns = [_q(c) if c in keys else F.col(f"_row.`{c}`") for c in df.columns]
+    unkeyed = df.where(any_null(keys))
+    if len(keys) == 1:
+        # As a constant, the missing key shows the optimizer that a reader of keyed rows needs nothing from here,
+        # and a join can then use the aggregate's partitions as they are.
+        unkeyed = unkeyed.withColumn(keys[0], F.lit(None).cast(df.schema[keys[0]].dataType))
+    return newest.select(*columns).unionByName(unkeyed)
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -78,6 +85,22 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def split_matched(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``(matched, others)``: the target rows whose key may be in ``delta``, and those whose key surely isn't.
+
+    The others need no join, so they needn't be shuffled. Keys are told apart by a hash of ``KEY_SLOTS`` values;
+    the bits of the slots in use are broadcast, 64 to a row. A few rows whose key only shares a slot are matched too.
+    """
+    slot = F.pmod(F.xxhash64(*[_q(k) for k in keys]), F.lit(KEY_SLOTS))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    in_use = delta.where(~any_null(keys)).groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
+    )
+    marked = target.join(F.broadcast(in_use), word == F.col("_word"), "left")
+    matched = ~any_null(keys) & F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return tuple(marked.where(rows).select(*[_q(c) for c in target.columns]) for rows in (matched, ~matched))
+
+
 def merge_changes(
     target: DataFrame,
     delta: DataFrame,
@@ -93,29 +116,22 @@ def merge_changes(
     """
     cols = target.columns
     d = align_to(delta, target.schema)
-    keyed = d.where(~any_null(keys))
-    null_keyed = d.where(any_null(keys))
     alias = {c: f"_d{i}" for i, c in enumerate(cols)}
-    right = keyed.select(*[_q(c).alias(alias[c]) for c in cols], F.lit(True).alias("_hit"))
+    right = d.where(~any_null(keys)).select(*[_q(c).alias(alias[c]) for c in cols], F.lit(True).alias("_hit"))
     cond = reduce(lambda a, b: a & b, [_q(k) == F.col(alias[k]) for k in keys])
-    # Target rows without a key match nothing; outside the join they can't gather in one task.
-    joined = target.where(~any_null(keys)).join(right, cond, "left")
+    # Rows without a key match nothing; outside the join they can't gather in one task.
+    joined = target.where(~any_null(keys)).withColumn("_held", F.lit(True)).join(right, cond, "full")
+    inserted = F.col("_held").isNull()
     replace = F.col("_hit").isNotNull()
     if newer_only:
         newer = F.struct(*[F.col(alias[c]) for c in newer_only]) >= F.struct(*[_q(c) for c in newer_only])
-        replace = replace & F.coalesce(newer, F.lit(True))
-    kept_or_updated = joined.select(
+        replace = replace & (inserted | F.coalesce(newer, F.lit(True)))
+    merged = joined.select(
         *[F.when(replace, F.col(alias[c])).otherwise(_q(c)).alias(c) for c in cols],
-        F.when(replace, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
+        F.when(inserted, F.lit("inserted")).when(replace, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     )
-    # Only target keys the delta names can block an insert: the semi join (broadcast when the delta
-    # is small) shrinks the key column to at most the delta's size before the distinct shuffles it.
-    delta_keys = keyed.select(*[_q(k) for k in keys])
-    target_keys = target.select(*[_q(k) for k in keys]).join(delta_keys, list(keys), "left_semi").distinct()
-    inserted = keyed.join(target_keys, list(keys), "left_anti").select(*[_q(c) for c in cols])
-    inserted = inserted.unionByName(null_keyed).withColumn(CHANGE, F.lit("inserted"))
     unkeyed = target.where(any_null(keys)).withColumn(CHANGE, F.lit("kept"))
-    return kept_or_updated.unionByName(unkeyed).unionByName(inserted)
+    return merged.unionByName(unkeyed).unionByName(d.where(any_null(keys)).withColumn(CHANGE, F.lit("inserted")))
 
 
 def merge_upsert(

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helpers import rows_of
-from tablesync.operators.merge import latest_per_key, merge_metrics, merge_upsert
+from tablesync.operators.merge import latest_per_key, merge_metrics, merge_upsert, split_matched
 from tablesync.operators.state import filter_since
 
 SCHEMA = "id bigint, v string, ts timestamp_ntz"
@@ -118,3 +118,21 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     target = spark.createDataFrame([(7, "old", day(1)), (7, "old2", day(1)), (5, "keep", day(3))], SCHEMA)
     expected = brute_merge([(7, "old", day(1)), (7, "old2", day(1)), (5, "keep", day(3))], brute_latest(rows))
     assert rows_of(merge_upsert(target, newest, ["id"]).collect()) == rows_of(expected)
+
+
+def test_only_rows_that_the_delta_may_match_are_joined(spark):
+    rows = [(i, "a", day(1)) for i in range(1000)] + [(None, "n", day(1))]
+    delta = spark.createDataFrame([(i, "b", day(2)) for i in (3, 500, 2000)] + [(None, "m", day(2))], SCHEMA)
+    matched, others = split_matched(spark.createDataFrame(rows, SCHEMA), delta, ["id"])
+    assert {3, 500} <= {r["id"] for r in matched.collect()} and matched.count() < 10
+    assert rows_of(matched.collect() + others.collect()) == rows_of(rows)
+
+
+def test_a_merge_shuffles_whole_rows_of_each_side_once(spark, scratch_dir):
+    for name, value in (("target", "a"), ("changes", "b")):
+        spark.createDataFrame([(i, value, day(1)) for i in range(9)], SCHEMA).write.parquet(f"{scratch_dir}/{name}")
+    target, changes = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("target", "changes"))
+    merged = merge_upsert(target, latest_per_key(changes, ["id"], ["ts"]), ["id"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # One for the target, one for the changes, and one for changes without a key, which has no rows to send.
+    assert plan.count("Exchange hashpartitioning") == 3
