@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,15 +74,13 @@ def merge_micro_batch(
         for c, v in (("batch_id", VERSION_BATCH), ("file_name", VERSION_FILE))
     ])
     columns = stream_target(read_target(spark, row)).schema
-    # The delta names the buckets and feeds the replacing join and the insert anti join; keep it once.
-    delta = align_to(lineage, T.StructType(columns.fields + VERSION_COLUMNS.fields)).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = align_to(lineage, T.StructType(columns.fields + VERSION_COLUMNS.fields))
     newest_cursor = F.max(F.when(F.col(CHANGE) != "kept", F.col(ts_column))).cast(T.TimestampNTZType()).alias("max_cursor")
     merged = merge_into_buckets(
         spark, row, delta, keys, store.target_root(schema, table), batch_id,
         newer_only=[ts_column, VERSION_BATCH, VERSION_FILE], metrics=[newest_cursor], columns=VERSION_COLUMNS,
     )
     counts = merged.counts
-    delta.unpersist()
     if fail_after_target is not None and fail_after_target(epoch_id):
         raise RuntimeError(f"stopped after writing the target of micro-batch {epoch_id}")
 
