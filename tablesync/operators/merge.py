@@ -70,7 +70,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     if len(keys) == 1:
         # As a constant, the missing key shows the optimizer that a reader of keyed rows needs nothing from here,
         # and a join can then use the aggregate's partitions as they are.
-        unkeyed = unkeyed.withColumn(keys[0], F.lit(None).cast(df.schema[keys[0]].dataType))
+        (key,) = df.select(_q(keys[0])).schema.fields
+        unkeyed = unkeyed.withColumn(key.name, F.lit(None).cast(key.dataType))
     return newest.select(*columns).unionByName(unkeyed)
 
 
@@ -93,7 +94,9 @@ def split_matched(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> t
     """
     slot = F.pmod(F.xxhash64(*[_q(k) for k in keys]), F.lit(KEY_SLOTS))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    in_use = delta.where(~any_null(keys)).groupBy(word.alias("_word")).agg(
+    # The hash of a number depends on its type.
+    named = align_to(delta, target.select(*[_q(k) for k in keys]).schema)
+    in_use = named.where(~any_null(keys)).groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits")
     )
     marked = target.join(F.broadcast(in_use), word == F.col("_word"), "left")

@@ -114,14 +114,12 @@ def sync_table(
         parts = row["target_parts"] or [row["target_path"]]
         return SyncResult(schema, table, None, None, tuple(parts), 0, 0, watermark)
 
-    # The delta names the buckets and feeds the replacing join and the insert anti join; keep it once.
     columns = read_target(spark, row).schema
-    delta = prepare_delta(spark.read.parquet(staged_path), columns, keys, ts).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = prepare_delta(spark.read.parquet(staged_path), columns, keys, ts)
     merged = merge_into_buckets(
         spark, row, delta, keys, store.target_root(schema, table), batch_id, rows_per_bucket=rows_per_bucket
     )
     counts = merged.counts
-    delta.unpersist()
 
     history = _one_row(
         spark,
