@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.merge import split_matched
+
 
 def version_history(target: DataFrame, staged: DataFrame, key: str, ts_column: str) -> DataFrame:
     """The distinct versions of each key in both frames, with ``valid_to`` and ``is_current``.
@@ -34,10 +36,17 @@ def lost_changes(target: DataFrame, staged: DataFrame, key: str, order: Sequence
     """The newest staged row of each key that the target lacks or holds only in older versions.
 
     ``order`` ranks a key's rows, its cursor first. Adds ``target_time``, the target's greatest cursor.
+
+    Keys and cursors alone tell which keys are behind, so that only the rows of those are shuffled whole.
     """
     ts_column = order[0]
     rows = staged.where(F.col(key).isNotNull() & F.col(ts_column).isNotNull())
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*staged.columns), F.struct(*order)).alias("_row"))
     held = target.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(ts_column).alias("target_time"))
+    newest_time = rows.groupBy(key).agg(F.max(ts_column).alias("_newest"))
+    behind = newest_time.join(held, F.col(key) == F.col("_key"), "left").where(
+        F.col("target_time").isNull() | (F.col("_newest") > F.col("target_time"))
+    )
+    candidates, _ = split_matched(rows, behind.select(key), [key])
+    newest = candidates.groupBy(key).agg(F.max_by(F.struct(*staged.columns), F.struct(*order)).alias("_row"))
     joined = newest.select("_row.*").join(held, F.col(key) == F.col("_key"), "left").drop("_key")
     return joined.where(F.col("target_time").isNull() | (F.col(ts_column) > F.col("target_time")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
-from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes
+from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes, split_matched
 from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
 from tablesync.operators.versions import lost_changes
@@ -277,9 +277,10 @@ def replay_batches(
     applied = null_tokens(applied).persist(StorageLevel.MEMORY_AND_DISK)
 
     order = [batch_column, ts_column] + [c for c in ("file_name",) if c in applied.columns]
-    # Each join of the merge would otherwise reduce all applied rows to the newest per key again.
+    # The merge reads these rows more than once, and would reduce all applied rows to them each time.
     final_delta = align_to(latest_per_key(applied, keys, order), target.schema).persist(StorageLevel.MEMORY_AND_DISK)
-    result = merge_changes(target, final_delta, keys).drop(CHANGE)
+    matched, others = split_matched(target, final_delta, keys)
+    result = merge_changes(matched, final_delta, keys).drop(CHANGE).unionByName(others)
 
     key_cols = [F.col(k) for k in keys]
     touched = applied.where(~any_null(keys)).select(batch_column, *key_cols).distinct()
