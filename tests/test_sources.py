@@ -117,3 +117,11 @@ def test_layout_by_load_time_when_the_source_has_none(spark, scratch_dir):
     back = write_clustered(rows, f"{scratch_dir}/t", None, loaded_at=loaded)
     assert sorted(map(tuple, back.collect())) == [(1, loaded.replace(tzinfo=None)), (2, loaded.replace(tzinfo=None))]
     assert all("_layout_date=2024-06-02" in f for f in back.inputFiles())
+
+
+def test_many_tables_are_created_at_the_same_time(spark, scratch_dir):
+    db = "tablesync_many_db"
+    names = [f"t{i}" for i in range(20)] + ["T3"]
+    ddl = [(db, name, f"CREATE TABLE `{db}`.`{name}` (`c_{name}` bigint) USING parquet") for name in names]
+    assert create_tables(spark, ddl, scratch_dir, parallelism=4) == [f"{db}.{name}" for name in names[:-1]]
+    assert spark.table(f"{db}.t3").columns == ["c_t3"]
