@@ -4,10 +4,13 @@ A sync of one table after another starts several jobs for each, which is most of
 hundreds of small tables. Here the rows of all tables lie in one frame (see ``tablesync.operators.cells``)
 and one merge handles them together, keyed by table and key value.
 
-Tables are taken in waves of a limited number of rows. A wave stages its tables' rows, a folder for each
-table, writes their new targets, adds one history row per table, and last of all the tables' new state. An
-interrupted run therefore keeps its finished waves, and the next one only does the others. What is staged is
-strictly past a table's watermark, so another run after a complete one finds nothing and writes nothing.
+Tables are taken in waves of a limited number of rows. A wave stages its tables' rows, writes their new
+targets, adds one history row per table, and last of all the tables' new state. An interrupted run therefore
+keeps its finished waves, and the next one only does the others. What is staged is strictly past a table's
+watermark, so another run after a complete one finds nothing and writes nothing.
+
+Each of these writes is one folder, in which a table's rows lie together and carry its name. Folders or files
+of their own would take longer than the rows once there are many thousand small tables.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from tablesync.sources.target import create_tables
 
 ROWS_PER_WAVE = 200_000_000
 KEYS = [*SCHEMA_TABLE, "key_value"]
+_WAVE = "wave-"
 _NAMES = "table_schema string, table_name string"
 _STAGED = f"key_value string, cursor timestamp_ntz, cells {CELLS}, whole boolean, {_NAMES}"
 _TARGET = f"key_value string, cells {CELLS}, {CHANGE} string, {_NAMES}"
@@ -86,14 +90,26 @@ def current_rows(spark: SparkSession, state: DataFrame, copies: DataFrame) -> Da
     written = state.select(*SCHEMA_TABLE, "target_path")
     rows = copies.join(written.where(F.col("target_path").isNull()), SCHEMA_TABLE).select(*SCHEMA_TABLE, "cells")
     # One folder per wave of each run.
-    for path in sorted({r["target_path"] for r in written.collect()} - {None}):
+    for path in sorted({r["target_path"] for r in written.select("target_path").distinct().collect()} - {None}):
         own = written.where(F.col("target_path") == path)
         rows = rows.unionByName(spark.read.schema(_TARGET).parquet(path).join(own, SCHEMA_TABLE).select(*SCHEMA_TABLE, "cells"))
     return rows
 
 
 def write_by_table(rows: DataFrame, path: str) -> None:
-    rows.hint("rebalance", *SCHEMA_TABLE).write.partitionBy(*SCHEMA_TABLE).parquet(path)
+    """Write the rows table by table, many small tables to a file, so that readers can skip the others."""
+    rows.hint("rebalance", *SCHEMA_TABLE).sortWithinPartitions(*SCHEMA_TABLE).write.parquet(path)
+
+
+def _history_keys(history: DataFrame) -> DataFrame:
+    """``table_schema, table_name, batch_id, _written``: the key under which a table's batch is in the history.
+
+    Writing such a key again replaces all its rows. That is safe for a batch whose state is missing: its wave was
+    interrupted, so none of the wave's tables have their state, and each gets a new row with its own wave.
+    """
+    single = F.concat_ws(".", *SCHEMA_TABLE, F.lpad(F.col("batch_id").cast("string"), 6, "0"))
+    own = history.where(F.col("batch_key").startswith(_WAVE) | (F.col("batch_key") == single))
+    return own.groupBy(*SCHEMA_TABLE, "batch_id").agg(F.min("batch_key").alias("_written"))
 
 
 def _catch_up_wave(
@@ -101,7 +117,7 @@ def _catch_up_wave(
 ) -> None:
     """Stage, merge and record the tables of one wave; see the module text for the order of writes."""
     run = uuid.uuid4().hex[:12]
-    stage, target = f"{store.stage}/wave-{run}", f"{store.root}/target/wave-{run}"
+    stage, target = f"{store.stage}/{_WAVE}{run}", f"{store.root}/target/{_WAVE}{run}"
     write_by_table(rows, stage)
     staged = spark.read.schema(_STAGED).parquet(stage)
 
@@ -129,9 +145,8 @@ def _catch_up_wave(
         "loaded_at": F.lit(clock()),
         "status": F.lit("LOADED"),
     })
-    done = control_rows(done)
-    batch = F.concat_ws(".", *SCHEMA_TABLE, F.lpad(F.col("batch_id").cast("string"), 6, "0"))
-    store.append_history(done.select(*HISTORY_SCHEMA.names, batch.alias("_batch")), F.col("_batch"))
+    done = control_rows(done.join(_history_keys(store.history(spark)), [*SCHEMA_TABLE, "batch_id"], "left"))
+    store.append_history(done, F.coalesce("_written", F.lit(f"{_WAVE}{run}")))
     store.write_state(done.select(*STATE_SCHEMA.names), store.next_state_version(spark))
 
 

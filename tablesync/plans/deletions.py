@@ -60,7 +60,7 @@ def remove_deleted(
     rest = held.join(changed, SCHEMA_TABLE, "left_semi").join(exported, _KEY, "left").where(incomplete | F.col("_exported"))
     target = f"{store.root}/target/removal-{run}"
     write_by_table(rest.select(*SCHEMA_TABLE, "cells", F.lit("kept").alias(CHANGE)), target)
-    # A table that lost all its rows has no folder in the new target, so its state names one without its rows.
+    # A table that lost all its rows has no rows in the new target, which its state names all the same.
     done = state.join(changed, SCHEMA_TABLE, "left_semi").withColumns({
         "batch_id": F.coalesce("batch_id", F.lit(0)) + 1, "target_path": F.lit(target),
         "target_parts": F.lit(None).cast("array<string>"),

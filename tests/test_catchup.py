@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -166,3 +167,35 @@ def test_empty_tables(spark, scratch_dir, small):
     store.write_state(state_from_control(control), 0)
     assert catchup.catch_up(spark, store, exports.limit(0), copies).count() == len(small[2])
     assert catchup.catch_up(spark, store, exports.limit(0), copies.limit(0)).count() == 0
+
+
+def test_files_do_not_grow_with_the_number_of_tables(spark, scratch_dir):
+    names = [f"t{i}" for i in range(60)]
+    day, late = dt.datetime(2024, 1, 10), "2024-01-11 00:00:00.000000"
+    control = [("c", "s", n, "id,at", "parquet", "NY"[i % 2], day, "at", "id", "true") for i, n in enumerate(names)]
+    made_up = control, [("s", n, cells(id="1", at=late)) for n in names], [("s", n, cells(id="2", at="a")) for n in names[1::2]]
+    control, exports, copies = frames(spark, made_up)
+    store = SyncStore(f"{scratch_dir}/store")
+    store.write_state(state_from_control(control), 0)
+    assert counted(catchup.catch_up(spark, store, exports, copies).collect()) == counted(caught_up(control.collect(), *made_up[1:]))
+    for folder in ("stage", "target", "history"):
+        assert 0 < len(list(Path(store.root, folder).rglob("*.parquet"))) < len(names) / 2
+    assert store.history(spark).count() == len(names)
+
+
+def test_history_of_an_interrupted_wave_is_replaced(spark, scratch_dir, small, monkeypatch):
+    control, exports, copies = frames(spark, small)
+    store = SyncStore(f"{scratch_dir}/store")
+    store.write_state(state_from_control(control), 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the state")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(SyncStore, "write_state", stop)
+        catchup.catch_up(spark, store, exports, copies)
+    assert store.history(spark).count() == 2
+    # Another job's state, and smaller waves than before.
+    store.write_state(store.state(spark).where("table_name = 'fixed'"), 7)
+    catchup.catch_up(spark, store, exports, copies, rows_per_wave=1)
+    assert sorted(r["table_name"] for r in store.history(spark).collect()) == ["2023", "fresh"]
