repair_lost_changes: find replayed rows once, read the target twice instead of three times per merge

Symptom: repair_lost_changes read far more rows than its tables hold, and several stages of the replay did the same work side by side.
Evidence: Parts of one job read the replay's kept rows before they were kept, so each found them anew from the staged changes; and each merge read the whole target a third time for rows without a key, which can't be among the rows it joins.
Fix: The replay's counts per batch now come from one read, which also fills the kept rows before the merge needs them. merge_changes splits the target itself, so rows without a key stay with those that need no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1935 -> 1710 s, shuffle 5.02 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 10.20 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6584 -> 6362 s, shuffle 30.80 -> 29.93 GB, spill 12.02 -> 11.86 GB, read 109.37 -> 61.29 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1854 -> 1638 s, shuffle 5.03 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 17.90 -> 10.19 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -6,7 +6,7 @@ Plain Parquet has no ``MERGE``, so the upsert is one full join on the key that C
 * delta rows whose key the target lacks are inserted;
 * delta rows with a NULL key never match and are always inserted.
 
-A large target is first split by ``split_matched``, so that only rows whose key the delta may hold are shuffled.
+The target is first split by ``split_matched``, so that only rows whose key the delta may hold are shuffled.
 
 The delta must hold at most one row per non-NULL key; ``latest_per_key`` makes it so. It keeps the
 newest version per key with a grouped aggregate, which is combined map-side, so a key that changes
@@ -109,6 +109,7 @@ def merge_changes(
     delta: DataFrame,
     keys: Sequence[str],
     newer_only: Sequence[str] | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """The merged rows, with the target's columns plus ``_change``: 'kept', 'updated' or 'inserted'.
 
@@ -116,14 +117,22 @@ def merge_changes(
     column to NULL. Nothing is deleted. With ``newer_only`` (columns defining a version, compared in
     order), a target row is replaced only by a delta row whose version is not older than its own,
     NULL versions counting as oldest; matched delta rows that are older are dropped.
+
+    The target is read twice: for the rows to join, told apart by ``split_matched``, and for all others, among
+    them those without a key. Without ``split`` all rows with a key are joined; that suits a small target, and a
+    delta that is costly to find twice.
     """
+    if split:
+        joined, others = split_matched(target, delta, keys)
+    else:
+        joined, others = target.where(~any_null(keys)), target.where(any_null(keys))
     cols = target.columns
     d = align_to(delta, target.schema)
     alias = {c: f"_d{i}" for i, c in enumerate(cols)}
     right = d.where(~any_null(keys)).select(*[_q(c).alias(alias[c]) for c in cols], F.lit(True).alias("_hit"))
     cond = reduce(lambda a, b: a & b, [_q(k) == F.col(alias[k]) for k in keys])
     # Rows without a key match nothing; outside the join they can't gather in one task.
-    joined = target.where(~any_null(keys)).withColumn("_held", F.lit(True)).join(right, cond, "full")
+    joined = joined.withColumn("_held", F.lit(True)).join(right, cond, "full")
     inserted = F.col("_held").isNull()
     replace = F.col("_hit").isNotNull()
     if newer_only:
@@ -133,8 +142,8 @@ def merge_changes(
         *[F.when(replace, F.col(alias[c])).otherwise(_q(c)).alias(c) for c in cols],
         F.when(inserted, F.lit("inserted")).when(replace, F.lit("updated")).otherwise(F.lit("kept")).alias(CHANGE),
     )
-    unkeyed = target.where(any_null(keys)).withColumn(CHANGE, F.lit("kept"))
-    return merged.unionByName(unkeyed).unionByName(d.where(any_null(keys)).withColumn(CHANGE, F.lit("inserted")))
+    kept = others.withColumn(CHANGE, F.lit("kept"))
+    return merged.unionByName(kept).unionByName(d.where(any_null(keys)).withColumn(CHANGE, F.lit("inserted")))
 
 
 def merge_upsert(
@@ -144,7 +153,7 @@ def merge_upsert(
     newer_only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The target after upserting the delta by key; see ``merge_changes``."""
-    return merge_changes(target, delta, keys, newer_only).drop(CHANGE)
+    return merge_changes(target, delta, keys, newer_only, split=False).drop(CHANGE)
 
 
 def change_counts() -> list[Column]:

@@ -124,7 +124,7 @@ def _catch_up_wave(
     merging = table_plans(state).where("merged").select(*SCHEMA_TABLE, "key")
     held = current_rows(spark, state, copies).join(merging, SCHEMA_TABLE).withColumn("key_value", cell("key"))
     delta = latest_per_key(staged.where("not whole").select(*KEYS, "cursor", "cells"), KEYS, ["cursor"])
-    merged = merge_changes(held.select(*KEYS, "cells"), delta, KEYS)
+    merged = merge_changes(held.select(*KEYS, "cells"), delta, KEYS, split=False)
     loaded = staged.where("whole").select(*KEYS, "cells", F.lit("inserted").alias(CHANGE))
     write_by_table(merged.unionByName(loaded), target)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators.conform import null_tokens
-from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes, split_matched
+from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, merge_changes
 from tablesync.operators.quality import split_unplaceable
 from tablesync.operators.sizing import broadcast_if_small
 from tablesync.operators.versions import lost_changes
@@ -276,38 +276,34 @@ def replay_batches(
     # The merge and the counts below read these rows several times.
     applied = null_tokens(applied).persist(StorageLevel.MEMORY_AND_DISK)
 
-    order = [batch_column, ts_column] + [c for c in ("file_name",) if c in applied.columns]
-    # The merge reads these rows more than once, and would reduce all applied rows to them each time.
-    final_delta = align_to(latest_per_key(applied, keys, order), target.schema).persist(StorageLevel.MEMORY_AND_DISK)
-    matched, others = split_matched(target, final_delta, keys)
-    result = merge_changes(matched, final_delta, keys).drop(CHANGE).unionByName(others)
-
+    # The counts come first and read the applied rows in one place. So those are found once and kept; parts of one job
+    # that read them at the same time would each find them anew.
     key_cols = [F.col(k) for k in keys]
-    touched = applied.where(~any_null(keys)).select(batch_column, *key_cols).distinct()
-    first_seen = touched.groupBy(*key_cols).agg(F.min(batch_column).alias("_first"))
+    touched = applied.groupBy(batch_column, *key_cols).agg(F.count(F.lit(1)).alias("_rows"))
     copies = (
         target.where(~any_null(keys)).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_copies"))
     )
-    per_key = touched.join(first_seen, list(keys), "inner").join(copies, list(keys), "left")
-    in_target = F.col("_copies").isNotNull()
-    upd = F.when(in_target, F.col("_copies")).when(F.col(batch_column) > F.col("_first"), F.lit(1)).otherwise(0)
-    ins = F.when(~in_target & (F.col(batch_column) == F.col("_first")), F.lit(1)).otherwise(0)
-    keyed_counts = per_key.groupBy(batch_column).agg(
+    first = F.min(batch_column).over(Window.partitionBy(*key_cols))
+    per_key = touched.withColumn("_first", first).join(copies, list(keys), "left")
+    in_target, again = F.col("_copies").isNotNull(), F.col(batch_column) > F.col("_first")
+    upd = F.when(any_null(keys), 0).when(in_target, F.col("_copies")).when(again, 1).otherwise(0)
+    ins = F.when(any_null(keys), F.col("_rows")).when(in_target | again, 0).otherwise(1)
+    counts = per_key.groupBy(batch_column).agg(
         F.sum(upd).cast("bigint").alias("_upd"), F.sum(ins).cast("bigint").alias("_ins")
     )
-    null_counts = (
-        applied.where(any_null(keys)).groupBy(batch_column).agg(F.count(F.lit(1)).alias("_nulls"))
-    )
     batches = (
-        per_batch.join(keyed_counts, batch_column, "left")
-        .join(null_counts, batch_column, "left")
-        .withColumn("_ins", F.coalesce("_ins", F.lit(0)) + F.coalesce("_nulls", F.lit(0)))
-        .withColumn("_upd", F.coalesce("_upd", F.lit(0)))
+        per_batch.join(counts, batch_column)
         .where((F.col("_ins") + F.col("_upd")) > 0)
         .withColumn("_number", F.row_number().over(Window.orderBy(batch_column)))
     )
     batches = batches.persist()
     count = batches.count()
+
+    order = [batch_column, ts_column] + [c for c in ("file_name",) if c in applied.columns]
+    # The merge reads these rows more than once, and would reduce all applied rows to them each time.
+    final_delta = align_to(latest_per_key(applied, keys, order), target.schema).persist(StorageLevel.MEMORY_AND_DISK)
+    final_delta.count()  # for the same reason as above
+    result = merge_changes(target, final_delta, keys).drop(CHANGE)
     final_path = write_version(result, store.target_root(schema, table), last_batch + count)
     final_delta.unpersist()
 

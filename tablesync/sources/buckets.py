@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.merge import CHANGE, any_null, change_counts, merge_changes, split_matched
+from tablesync.operators.merge import CHANGE, any_null, change_counts, merge_changes
 from tablesync.sources.target import version_folder
 
 BUCKET = "_bucket"
@@ -115,8 +115,7 @@ def merge_into_buckets(
         if f.name not in target.columns:
             target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
     observed = Observation()
-    matched, others = split_matched(target, delta, keys)
-    merged = merge_changes(matched, delta, keys, newer_only).unionByName(others.withColumn(CHANGE, F.lit("kept")))
+    merged = merge_changes(target, delta, keys, newer_only)
     merged = merged.observe(observed, *change_counts(), *metrics).drop(CHANGE).withColumn(BUCKET, bucket_of(keys, buckets))
     path = version_folder(table_root, version)
     merged.write.partitionBy(BUCKET).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tablesync.plans import sync
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
 from tablesync.sources.buckets import read_target
 from tablesync.sources.store import STATE_SCHEMA, SyncStore, state_from_control
+from tablesync.sources.target import write_version
 from tablesync.streaming.stream_sync import stream_target, sync_stream
 
 ROWS = "id bigint, v string, ts timestamp, batch_id bigint, file_name string"
@@ -113,6 +115,40 @@ def test_replay_finds_the_newest_rows_once_for_all_joins(spark, scratch_dir, mon
     assert was_kept and not delta.storageLevel.useMemory
 
 
+def test_replay_reads_the_target_twice_for_its_merge(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def write(rows, root, version):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write_version(rows, root, version)
+
+    monkeypatch.setattr(sync, "write_version", write)
+    store = setup(spark, scratch_dir)
+    base = spark.read.parquet(f"{scratch_dir}/base")
+    replay_batches(spark, store, changes(spark), base, "S", "T", dt.datetime(2024, 1, 10), ["id"], "ts")
+    # Once for the rows that are joined, and once for all others, with or without a key.
+    assert [re.sub(r"InMemoryRelation.*", "", plan).count("Relation [") for plan in plans] == [2]
+
+
+def test_replay_counts_keyless_repeated_and_late_rows_like_syncs(spark, scratch_dir):
+    # Made-up changes: rows without a key in several batches, one of them twice, and a batch that is late as a whole.
+    odd = [
+        (None, "n1", ts(11), 1, "f1"), (None, "n1", ts(11), 1, "f1"), (2, "b1", ts(12), 1, "f1"), (7, None, ts(12), 1, "f1"),
+        (None, None, ts(13), 2, "f2"), (7, "g2", ts(13), 2, "f2"), (7, "g2", ts(13), 2, "f2"), (2, "b2", ts(14), 2, "f2"),
+        (8, "late", ts(12), 3, "f3"), (9, "no time", None, 3, "f3"), (7, "g4", ts(15), 4, "f4"), (None, "n4", ts(15), 4, "f4"),
+    ]
+    staged = spark.createDataFrame(odd, ROWS)
+    expected, seq_store = sequential_replay(spark, f"{scratch_dir}/seq", staged)
+    store = SyncStore(f"{scratch_dir}/replay/store")
+    base = spark.read.parquet(f"{scratch_dir}/seq/base")
+    got = replay_batches(spark, store, staged, base, "S", "T", dt.datetime(2024, 1, 10), ["id"], "ts")
+    assert rows_of(got.collect()) == rows_of(expected.collect())
+    counts, seq = (
+        sorted((r["batch_id"], r["rows_inserted"], r["rows_updated"]) for r in s.history(spark).collect()) for s in (store, seq_store)
+    )
+    assert counts == seq == [(1, 3, 2), (2, 1, 3), (3, 1, 1)]
+
+
 def stage_batches(staged, path):
     for b in (1, 2, 3):
         staged.where(F.col("batch_id") == b).write.parquet(f"{path}/batch={b}")
