@@ -66,13 +66,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     newest = keyed.groupBy(*[_q(k) for k in keys]).agg(F.max_by(value, ranking).alias("_row"))
     # Keys come from the grouping, so that a reader of the keys alone doesn't carry the rows along.
     columns = [_q(c) if c in keys else F.col(f"_row.`{c}`") for c in df.columns]
+    return newest.select(*columns).unionByName(without_key(df, keys))
+
+
+def without_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that lack a key.
+
+    As a constant, a single missing key shows the optimizer that a reader of keyed rows needs nothing from here,
+    and a join can then use the partitions of the keyed rows as they are.
+    """
     unkeyed = df.where(any_null(keys))
     if len(keys) == 1:
-        # As a constant, the missing key shows the optimizer that a reader of keyed rows needs nothing from here,
-        # and a join can then use the aggregate's partitions as they are.
         (key,) = df.select(_q(keys[0])).schema.fields
         unkeyed = unkeyed.withColumn(key.name, F.lit(None).cast(key.dataType))
-    return newest.select(*columns).unionByName(unkeyed)
+    return unkeyed
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:

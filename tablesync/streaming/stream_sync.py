@@ -22,13 +22,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.operators.conform import null_tokens
-from tablesync.operators.merge import CHANGE, align_to, latest_per_key
+from tablesync.operators.merge import CHANGE, align_to, any_null, latest_per_key, without_key
 from tablesync.operators.state import filter_since
 from tablesync.plans.sync import record_version, state_row
 from tablesync.sources.buckets import merge_into_buckets, read_target
@@ -39,6 +40,9 @@ VERSION_FILE = "_version_file_name"
 #: Rows that no stream has written have NULL here and count as older than any staged row.
 VERSION_COLUMNS = T.StructType([T.StructField(VERSION_BATCH, T.LongType()), T.StructField(VERSION_FILE, T.StringType())])
 
+#: The least rows for which a part of the newest changes is worth a file of its own.
+ROWS_PER_PARTITION = 10_000
+
 
 def stream_target(target: DataFrame) -> DataFrame:
     """The target rows without the stream's version columns."""
@@ -68,18 +72,30 @@ def merge_micro_batch(
     batch_id = int(row["batch_id"] or 0) + 1
     staged = null_tokens(batch)
     order = [ts_column] + [c for c in ("batch_id", "file_name") if c in staged.columns]
-    newest = latest_per_key(staged, keys, order)
-    lineage = newest.select("*", *[
-        (F.col(c) if c in staged.columns else F.lit(None)).cast(VERSION_COLUMNS[v].dataType).alias(v)
-        for c, v in (("batch_id", VERSION_BATCH), ("file_name", VERSION_FILE))
-    ])
     columns = stream_target(read_target(spark, row)).schema
-    delta = align_to(lineage, T.StructType(columns.fields + VERSION_COLUMNS.fields))
+
+    def as_changes(rows: DataFrame) -> DataFrame:
+        lineage = rows.select("*", *[
+            (F.col(c) if c in staged.columns else F.lit(None)).cast(VERSION_COLUMNS[v].dataType).alias(v)
+            for c, v in (("batch_id", VERSION_BATCH), ("file_name", VERSION_FILE))
+        ])
+        return align_to(lineage, T.StructType(columns.fields + VERSION_COLUMNS.fields))
+
+    # The merge reads the changes several times, and would read and reduce the whole micro-batch each time. Kept apart
+    # from the rows without a key, the newest rows stay partitioned by key for the merge's join.
+    newest = as_changes(latest_per_key(staged, keys, order)).where(~any_null(keys)).persist(StorageLevel.DISK_ONLY)
+    unkeyed = as_changes(staged.where(any_null(keys))).persist(StorageLevel.DISK_ONLY)
+    # A small micro-batch is joined in fewer partitions, as each of them writes a file.
+    partitions = newest.count() // ROWS_PER_PARTITION + 1
+    few = partitions < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    delta = (newest.coalesce(partitions) if few else newest).unionByName(without_key(unkeyed, keys))
     newest_cursor = F.max(F.when(F.col(CHANGE) != "kept", F.col(ts_column))).cast(T.TimestampNTZType()).alias("max_cursor")
     merged = merge_into_buckets(
         spark, row, delta, keys, store.target_root(schema, table), batch_id,
         newer_only=[ts_column, VERSION_BATCH, VERSION_FILE], metrics=[newest_cursor], columns=VERSION_COLUMNS,
     )
+    newest.unpersist()
+    unkeyed.unpersist()
     counts = merged.counts
     if fail_after_target is not None and fail_after_target(epoch_id):
         raise RuntimeError(f"stopped after writing the target of micro-batch {epoch_id}")

@@ -13,9 +13,10 @@ from helpers import rows_of
 from tablesync.operators.merge import merge_changes
 from tablesync.plans import sync
 from tablesync.plans.sync import replay_batches, seed_state, state_row, sync_pending, sync_placeable, sync_table
-from tablesync.sources.buckets import read_target
+from tablesync.sources.buckets import merge_into_buckets, read_target
 from tablesync.sources.store import STATE_SCHEMA, SyncStore, state_from_control
 from tablesync.sources.target import write_version
+from tablesync.streaming import stream_sync
 from tablesync.streaming.stream_sync import stream_target, sync_stream
 
 ROWS = "id bigint, v string, ts timestamp, batch_id bigint, file_name string"
@@ -227,6 +228,27 @@ def test_streams_after_batch_syncs_merge_every_row_once(spark, scratch_dir):
     assert sorted(numbers) == list(range(1, len(numbers) + 1))
 
 
+def test_a_micro_batch_is_reduced_once_for_its_merge(spark, scratch_dir, monkeypatch):
+    store, merges = setup(spark, scratch_dir), []
+
+    def merge(session, state, delta, *args, **kwargs):
+        keyed = delta.where("id IS NOT NULL")._jdf.queryExecution().optimizedPlan()
+        merges.append((keyed.toString(), [r["id"] for r in delta.collect()]))
+        return merge_into_buckets(session, state, delta, *args, **kwargs)
+
+    monkeypatch.setattr(stream_sync, "merge_into_buckets", merge)
+    # Made-up changes: a repeated row, rows without a key, and a key with two versions.
+    later = more_changes(spark).union(spark.createDataFrame([(7, "new", ts(22), 4, "f4"), (8, "older", ts(21), 4, "f4")], ROWS))
+    later.coalesce(1).write.parquet(f"{scratch_dir}/feed/batch=4")
+    got = run_stream(spark, store, f"{scratch_dir}/feed", later.schema, f"{scratch_dir}/checkpoint").collect()
+    ((plan, ids),) = merges
+    # The merge reads the newest rows where they are kept, and rows without a key play no part in its join.
+    assert "InMemoryRelation" in plan and "Union" not in plan.split("InMemoryRelation")[0]
+    assert sorted(ids, key=str) == [1, 7, 8, None]
+    kept = [(2, "b", ts(6)), (2, "b", ts(6)), (None, "n", ts(1))]
+    assert rows_of(got) == rows_of([*kept, (1, "a9", ts(21)), (7, "new", ts(22)), (8, "new", ts(23)), (None, "nk2", ts(24))])
+
+
 def test_replay_continues_a_store_in_use(spark, scratch_dir):
     store, staged = setup(spark, scratch_dir), changes(spark)
     first = sync_table(spark, store, staged, "S", "T")
